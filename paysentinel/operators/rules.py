@@ -80,15 +80,16 @@ def rule_hits(tx: DataFrame, rule: Rule) -> DataFrame:
     return predicate_rule(tx, rule.name, rule.condition, rule.reason, rule.confidence)
 
 
-def fused_rule_hits(tx: DataFrame, rules: list[Rule]) -> DataFrame:
+def fused_rule_hits(tx: DataFrame, rules: list[Rule], carry: list[str] | None = None) -> DataFrame:
     """Hits of several rules from one scan, one row per (rule, matching row).
 
     Rows matching no rule are dropped by a filter on the OR of all rules, which
     Catalyst can push into the scan; each survivor is exploded into the rules
-    it matches.
+    it matches.  ``carry`` names extra input columns kept after the hit columns.
     """
+    carry = list(carry or [])
     if not rules:
-        return tx.sparkSession.createDataFrame([], _run_hit_schema(tx))
+        return tx.sparkSession.createDataFrame([], _run_hit_schema(tx, carry))
     tagged = F.array_compact(
         F.array(
             *[
@@ -106,7 +107,7 @@ def fused_rule_hits(tx: DataFrame, rules: list[Rule]) -> DataFrame:
         )
     )
     exploded = tx.filter(any_of(*[r.condition for r in rules])).select(
-        *TXN_COLUMNS, F.explode(tagged).alias("_rule")
+        *TXN_COLUMNS, *carry, F.explode(tagged).alias("_rule")
     )
     return exploded.select(
         F.col("_rule.checker_order").alias("checker_order"),
@@ -115,10 +116,11 @@ def fused_rule_hits(tx: DataFrame, rules: list[Rule]) -> DataFrame:
         F.col("_rule.reason").alias("reason"),
         F.col("_rule.confidence_score").alias("confidence_score"),
         *TXN_COLUMNS,
+        *carry,
     )
 
 
-def _run_hit_schema(tx: DataFrame):
+def _run_hit_schema(tx: DataFrame, carry: list[str]):
     from pyspark.sql import types as T
 
     fields = [
@@ -128,6 +130,6 @@ def _run_hit_schema(tx: DataFrame):
         T.StructField("reason", T.StringType()),
         T.StructField("confidence_score", T.DoubleType()),
     ]
-    fields += [tx.schema[c] for c in TXN_COLUMNS]
+    fields += [tx.schema[c] for c in TXN_COLUMNS + carry]
     return T.StructType(fields)
 

@@ -40,3 +40,12 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the scratch root, unique to this call."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> bool:
+    """Point the SparkContext at the shared checkpoint folder if it has none yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    sc.setCheckpointDir(scratch_root(spark) + "/checkpoints")
+    return True
