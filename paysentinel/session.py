@@ -49,3 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> bool:
         return True
     sc.setCheckpointDir(scratch_root(spark) + "/checkpoints")
     return True
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize a module's Python functions by value when Spark sends them to
+    Python workers, so pandas UDFs run even where the package is not installed
+    on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
