@@ -21,7 +21,7 @@ from paysentinel.operators.filters import filter_field, filter_sql, filter_tree
 from paysentinel.operators.joins import above_user_baseline, expand_to_history, one_off_with_baseline
 from paysentinel.operators.rules import default_rule, predicate_rule, rule_hits
 from paysentinel.operators.windows import rolling_count, rolling_distinct_merchants, rolling_pair_count
-from paysentinel.plans.catalog import TX_CTE, table, transactions
+from paysentinel.plans.catalog import TX_CTE, rowwise, table, transactions
 
 TX_SELECT = 'SELECT txn_id, user_id, "timestamp", merchant_name, amount FROM tx'
 
@@ -47,31 +47,31 @@ FROM tx
 
 # ------------------------------------------------------------------- filters
 def filter_gt_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "amount", ">", 500)
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">", 500))
 
 
 def filter_lt_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "amount", "<", 1.0)
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "<", 1.0))
 
 
 def filter_ge_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "amount", ">=", 1000)
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">=", 1000))
 
 
 def filter_le_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "timestamp", "<=", "2025-01-31 23:59:59")
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "timestamp", "<=", "2025-01-31 23:59:59"))
 
 
 def filter_eq_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "amount", "==", 10.0)
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "==", 10.0))
 
 
 def filter_ne_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "merchant_name", "!=", "Starlight Coffee")
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "!=", "Starlight Coffee"))
 
 
 def filter_contains_job(spark, base_dir):
-    return filter_field(transactions(spark, base_dir), "merchant_name", "contains", "Casino")
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "contains", "Casino"))
 
 
 FILTER_GT_SQL = TX_CTE + TX_SELECT + " WHERE amount > 500"
@@ -110,15 +110,15 @@ PREDICATE_NOT_TREE = {
 
 
 def predicate_and_job(spark, base_dir):
-    return filter_tree(transactions(spark, base_dir), PREDICATE_AND_TREE)
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_AND_TREE))
 
 
 def predicate_or_job(spark, base_dir):
-    return filter_tree(transactions(spark, base_dir), PREDICATE_OR_TREE)
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_OR_TREE))
 
 
 def predicate_not_job(spark, base_dir):
-    return filter_tree(transactions(spark, base_dir), PREDICATE_NOT_TREE)
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_NOT_TREE))
 
 
 PREDICATE_AND_SQL = TX_CTE + TX_SELECT + """ WHERE amount > 500
@@ -134,7 +134,7 @@ def filter_sql_condition_job(spark, base_dir):
     config = table(spark, base_dir, "checker_config")
     row = config.filter(F.col("checker_name") == "SqlNightCasino").select("params").first()
     condition = json.loads(row["params"])["condition"]
-    return filter_sql(transactions(spark, base_dir), condition)
+    return rowwise(spark, base_dir, lambda tx: filter_sql(tx, condition))
 
 
 FILTER_SQL_CONDITION_SQL = TX_CTE + TX_SELECT + """ WHERE hour("timestamp") BETWEEN 0 AND 4
@@ -144,7 +144,7 @@ FILTER_SQL_CONDITION_SQL = TX_CTE + TX_SELECT + """ WHERE hour("timestamp") BETW
 # --------------------------------------------------------------------- rules
 def predicate_rule_job(spark, base_dir):
     cond = any_of(field("amount", ">=", 2500), field("merchant_name", "contains", "Casino"))
-    return predicate_rule(transactions(spark, base_dir), "LargeOrCasino", cond, "Large or casino spend")
+    return rowwise(spark, base_dir, lambda tx: predicate_rule(tx, "LargeOrCasino", cond, "Large or casino spend"))
 
 
 PREDICATE_RULE_SQL = TX_CTE + """SELECT 'LargeOrCasino' AS checker_name, []::VARCHAR[] AS group_key,
@@ -154,23 +154,23 @@ FROM tx WHERE amount >= 2500 OR contains(merchant_name, 'Casino')"""
 
 
 def rule_high_value_job(spark, base_dir):
-    return rule_hits(transactions(spark, base_dir), default_rule("HighValueChecker"))
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("HighValueChecker")))
 
 
 def rule_round_amount_job(spark, base_dir):
-    return rule_hits(transactions(spark, base_dir), default_rule("RoundAmountTestChecker"))
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("RoundAmountTestChecker")))
 
 
 def rule_risky_merchant_job(spark, base_dir):
-    return rule_hits(transactions(spark, base_dir), default_rule("CryptoMerchantChecker"))
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("CryptoMerchantChecker")))
 
 
 def rule_very_high_value_job(spark, base_dir):
-    return rule_hits(transactions(spark, base_dir), default_rule("VeryHighValueChecker"))
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("VeryHighValueChecker")))
 
 
 def rule_electronics_combo_job(spark, base_dir):
-    return rule_hits(transactions(spark, base_dir), default_rule("HighRiskComboChecker"))
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("HighRiskComboChecker")))
 
 
 def _rule_sql(name, reason, conf, where):
@@ -360,11 +360,11 @@ WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp" NULLS FIRST, merchant_nam
 
 # -------------------------------------------------------------- report text
 def hour_of_day_job(spark, base_dir):
-    return transactions(spark, base_dir).select("txn_id", hour_of_day("timestamp").alias("hour"))
+    return rowwise(spark, base_dir, lambda tx: tx.select("txn_id", hour_of_day("timestamp").alias("hour")))
 
 
 def timestamp_text_job(spark, base_dir):
-    return transactions(spark, base_dir).select("txn_id", timestamp_text("timestamp").alias("time_text"))
+    return rowwise(spark, base_dir, lambda tx: tx.select("txn_id", timestamp_text("timestamp").alias("time_text")))
 
 
 def reason_text_job(spark, base_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentinel.session import tune
-from paysentinel.sources.payments import normalize_transactions
+from paysentinel.sources.payments import normalize_transactions, projected_transactions
 from paysentinel.sources.tables import read_table
 
 
@@ -19,6 +19,15 @@ def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_transactions(table(spark, base_dir, "payments"))
 
 
+def rowwise(spark: SparkSession, base_dir: str, fn) -> DataFrame:
+    """Apply a row-local operator before removing redelivered copies.
+
+    Copies are identical, so filtering first and de-duplicating the survivors
+    gives the same rows while shuffling only what matched.
+    """
+    return fn(projected_transactions(table(spark, base_dir, "payments"))).distinct()
+
+
 # DuckDB text of the clean transactions, the common start of the reference SQL
 # used in tests.
 TX_CTE = """WITH tx AS (

@@ -14,7 +14,7 @@ from paysentinel.operators import detectors as det
 from paysentinel.operators.detectors import DEFAULT_DETECTORS
 from paysentinel.operators.hits import union_hits, with_order
 from paysentinel.operators.rules import Rule, fused_rule_hits
-from paysentinel.plans.catalog import TX_CTE, table, transactions
+from paysentinel.plans.catalog import TX_CTE, rowwise, table, transactions
 from paysentinel.plans.config import (
     ROW_KINDS,
     detector_for,
@@ -23,6 +23,7 @@ from paysentinel.plans.config import (
     rejected_rows,
 )
 from paysentinel.schema import RUN_HIT_COLUMNS
+from paysentinel.session import materialize
 
 
 def default_rule_hits(tx: DataFrame, config: DataFrame) -> DataFrame:
@@ -46,6 +47,27 @@ def run_hits(tx: DataFrame, config: DataFrame) -> DataFrame:
     return default_rule_hits(tx, config).select(*RUN_HIT_COLUMNS).unionByName(detector_hits(tx))
 
 
+def run_hits_from_payments(payments: DataFrame, config: DataFrame, tx: DataFrame | None = None) -> DataFrame:
+    """The standard run straight from raw payments.
+
+    Row-local checkers (rules, night-time) see the projected rows and drop
+    redelivered copies after matching; the others read the de-duplicated
+    transactions ``tx``, materialized once and shared by all of them.
+    """
+    from paysentinel.sources.payments import normalize_transactions, projected_transactions
+
+    raw = projected_transactions(payments)
+    if tx is None:
+        tx = materialize(normalize_transactions(payments))
+    parts = [default_rule_hits(raw, config).select(*RUN_HIT_COLUMNS).distinct()]
+    for order, fn, settings in DEFAULT_DETECTORS:
+        if fn is det.nighttime_high_value:
+            parts.append(with_order(fn(raw, **settings), order).distinct())
+        else:
+            parts.append(with_order(fn(tx, **settings), order))
+    return union_hits(parts)
+
+
 def configured_checker_hits(tx: DataFrame, config: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Run every enabled, valid, non-model checker of ``config``.
 
@@ -76,19 +98,21 @@ def configured_checker_hits(tx: DataFrame, config: DataFrame) -> tuple[DataFrame
 
 # ---------------------------------------------------------------- jobs
 def default_rule_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return default_rule_hits(transactions(spark, base_dir), table(spark, base_dir, "checker_config"))
+    config = table(spark, base_dir, "checker_config")
+    return rowwise(spark, base_dir, lambda tx: default_rule_hits(tx, config))
 
 
 def detector_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return detector_hits(transactions(spark, base_dir))
+    return detector_hits(materialize(transactions(spark, base_dir)))
 
 
 def run_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_hits(transactions(spark, base_dir), table(spark, base_dir, "checker_config"))
+    return run_hits_from_payments(table(spark, base_dir, "payments"), table(spark, base_dir, "checker_config"))
 
 
 def configured_checker_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    hits, _ = configured_checker_hits(transactions(spark, base_dir), table(spark, base_dir, "checker_config"))
+    tx = materialize(transactions(spark, base_dir))
+    hits, _ = configured_checker_hits(tx, table(spark, base_dir, "checker_config"))
     return hits
 
 
@@ -194,7 +218,7 @@ def median_anomaly_job(spark, base_dir):
 
 
 def nighttime_high_value_job(spark, base_dir):
-    return det.nighttime_high_value(transactions(spark, base_dir))
+    return rowwise(spark, base_dir, det.nighttime_high_value)
 
 
 def unusual_merchant_job(spark, base_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysentinel.functions.timecols import MICROS_PER_MINUTE
 from paysentinel.operators.windows import with_time_buckets
 from paysentinel.plans.catalog import table, transactions
-from paysentinel.plans.monitoring import run_hits
+from paysentinel.plans.monitoring import run_hits_from_payments
 
 # Sweep grid: detector key -> (window lengths in minutes, thresholds).
 SWEEP_GRID = {
@@ -177,8 +177,9 @@ def review_sample(hits: DataFrame, size: int = 200, seed: int = 7, salt_buckets:
 
 
 def review_sample_job(spark, base_dir):
-    tx = transactions(spark, base_dir)
-    return review_sample(run_hits(tx, table(spark, base_dir, "checker_config")))
+    return review_sample(
+        run_hits_from_payments(table(spark, base_dir, "payments"), table(spark, base_dir, "checker_config"))
+    )
 
 
 # ------------------------------------------------------ approximate statistics

@@ -64,3 +64,14 @@ def ship_by_value(module_name: str) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where several plans read the same expensive intermediate (the
+    de-duplicated transactions of a run): one shuffle and one write instead of
+    one per reader, and lineage that survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

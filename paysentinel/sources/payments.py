@@ -39,10 +39,22 @@ def normalize_transactions(payments: DataFrame) -> DataFrame:
 
     Redelivered records repeat a ``txn_id`` with identical values, so keeping
     any one of them is exact.  Double submissions carry new ids and stay.  The
-    de-duplication is a hash aggregate on ``txn_id`` (uniform keys, no skew)
-    with map-side combining.
+    de-duplication is a hash aggregate keyed on the whole row (copies are
+    identical), with map-side combining and no aggregation buffers.
+
+    Row-local work (filters, rules) commutes with this step; see
+    :func:`projected_transactions` for applying it after such work instead.
+    """
+    return project_transactions(payments).distinct()
+
+
+def projected_transactions(payments: DataFrame) -> DataFrame:
+    """The five clean columns without removing redelivered copies.
+
+    For row-local operators: filter first, then de-duplicate only the
+    survivors (``distinct()``), which shuffles a fraction of the table.
     """
-    return project_transactions(payments).dropDuplicates(["txn_id"])
+    return project_transactions(payments)
 
 
 NORMALIZE_TRANSACTIONS_SQL = """
