@@ -18,11 +18,19 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
 
-    A numeric order key for range frames; computed without any time-zone
-    conversion, so daylight-saving changes cannot distort gaps.
+    A numeric order key for range frames, built from the calendar day and the
+    wall-clock fields, none of which passes through the session time zone
+    (``timestampdiff`` does, and shifts times inside a daylight-saving gap).
     """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    day = F.unix_date(F.to_date(col)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return (
+        day * F.lit(MICROS_PER_DAY)
+        + F.hour(col).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(col).cast("long") * F.lit(MICROS_PER_MINUTE)
+        + (seconds * F.lit(MICROS_PER_SECOND)).cast("long")
+    )
 
 
 def hour_of_day(ts: Column | str) -> Column:
