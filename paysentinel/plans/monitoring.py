@@ -223,3 +223,25 @@ def nighttime_high_value_job(spark, base_dir):
 
 def unusual_merchant_job(spark, base_dir):
     return det.unusual_merchant(transactions(spark, base_dir))
+
+# The configured run over the checker table as shipped: rules 1-5, detectors
+# 6-11, and the enabled extra row checkers (14-17, 22; 20 matches nothing).
+_EXTRA_RULES_SQL = [
+    (14, "RefundOrZero", "Zero or negative amount", 0.50, "amount <= 0"),
+    (15, "NotHouseAccountLarge", "Large or casino spend outside the house account", 0.60,
+     "NOT (user_id = 'user_999000001') AND (amount >= 2500 OR contains(merchant_name, 'Casino'))"),
+    (16, "PercentLiteral", "Literal percent sign in merchant", 0.10, "contains(merchant_name, '100%')"),
+    (17, "QuotedName", "Apostrophe match", 0.10, "contains(merchant_name, 'Joe''s')"),
+    (22, "SqlNightCasino", "Casino spend after midnight", 0.80,
+     'hour("timestamp") BETWEEN 0 AND 4 AND merchant_name LIKE \'%Casino%\''),
+]
+
+CONFIGURED_CHECKER_HITS_SQL = (
+    "SELECT * FROM (" + DEFAULT_RULE_HITS_SQL + ")\nUNION ALL SELECT * FROM ("
+    + TX_CTE + "\nUNION ALL\n".join(
+        f"""SELECT {o}::INT AS checker_order, '{n}' AS checker_name, []::VARCHAR[] AS group_key, '{r}' AS reason,
+  {c}::DOUBLE AS confidence_score, {_HIT} FROM tx WHERE {w}"""
+        for o, n, r, c, w in _EXTRA_RULES_SQL
+    )
+    + ")\nUNION ALL SELECT * FROM (" + DETECTOR_HITS_SQL + ")"
+)
