@@ -332,15 +332,42 @@ GROUP BY user_id HAVING max(window_count) > 3"""
 
 
 def user_timeline(tx: DataFrame) -> DataFrame:
-    """Each account's transactions numbered in time order, with the gap to the previous one."""
+    """Each account's transactions numbered in time order, with the gap to the previous one.
+
+    Numbering is split by (account, day) so that a heavy account is spread
+    over many tasks: rows are numbered inside their day, and each day is
+    offset by the row count of the account's earlier days (a small table of
+    one row per account-day).  The gap of a day's first row uses the latest
+    time of the previous day that has rows.  Rows without a time come first.
+    """
+    base = tx.filter(F.col("user_id").isNotNull()).withColumn(
+        "_day", F.coalesce(F.unix_date(F.to_date("timestamp")), F.lit(-(2**31)))
+    )
+    days = base.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_last"))
+    w_days = Window.partitionBy("user_id").orderBy("_day")
+    days = days.select(
+        "user_id",
+        "_day",
+        F.coalesce(F.sum("_n").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(w_days).alias("_prev_last"),
+    )
     order = [F.col(c).asc_nulls_first() for c in ("timestamp", "merchant_name", "amount", "txn_id")]
-    w = Window.partitionBy("user_id").orderBy(*order)
-    prev = F.lag("timestamp").over(w)
+    w = Window.partitionBy("user_id", "_day").orderBy(*order)
+    numbered = base.select(
+        "txn_id",
+        "user_id",
+        "_day",
+        "timestamp",
+        F.row_number().over(w).alias("_r"),
+        F.lag("timestamp").over(w).alias("_prev"),
+    )
+    joined = numbered.join(days, ["user_id", "_day"])
+    prev = F.when(F.col("_r") == 1, F.col("_prev_last")).otherwise(F.col("_prev"))
     gap = (epoch_micros("timestamp") - epoch_micros(prev)) / F.lit(1_000_000.0)
-    return tx.filter(F.col("user_id").isNotNull()).select(
+    return joined.select(
         "txn_id",
         "user_id",
-        F.row_number().over(w).cast("long").alias("seq"),
+        (F.col("_offset") + F.col("_r")).cast("long").alias("seq"),
         "timestamp",
         gap.cast("double").alias("prev_gap_seconds"),
     )
