@@ -179,3 +179,82 @@ DETECTOR_KINDS = {
     "nighttime": nighttime_high_value,
     "unusual_merchant": unusual_merchant,
 }
+
+
+def standard_detector_hits(tx: DataFrame) -> DataFrame:
+    """All six detectors at their standard settings, sharing work (checker_order 6-11).
+
+    * Velocity (10 min, > 3) and merchant shift (30 min, > 2) read one
+      (account, 2-hour bucket) partitioning and one window pass; their flagged
+      accounts come out of one small aggregate and are expanded to history by
+      a single join.
+    * Median anomaly and unusual merchant share one per-account aggregate
+      (row count, exact median, exact mean).
+    Results equal the union of the individual detectors.
+    """
+    from pyspark.sql import Window
+
+    from paysentinel.functions.timecols import MICROS_PER_MINUTE as MIN
+    from paysentinel.operators.aggregates import exact_mean
+    from paysentinel.operators.hits import union_hits, with_order
+    from paysentinel.operators.windows import with_time_buckets
+
+    vel_w, vel_k, shift_w, shift_k = 10 * MIN, 3, 30 * MIN, 2
+    base = tx.filter(F.col("user_id").isNotNull()).select("user_id", "merchant_name", "timestamp")
+    b = with_time_buckets(base, shift_w)
+    w = Window.partitionBy("user_id", "_bucket").orderBy("_m")
+    per_row = b.select(
+        "user_id",
+        ((F.col("_m") - F.lag("_m", vel_k).over(w)) <= F.lit(vel_w)).alias("_vel"),
+        (F.size(F.collect_set("merchant_name").over(w.rangeBetween(-shift_w, 0))) > shift_k).alias("_shift"),
+    )
+    flagged = (
+        per_row.groupBy("user_id")
+        .agg(F.max(F.coalesce("_vel", F.lit(False))).alias("_vel"), F.max("_shift").alias("_shift"))
+        .filter(F.col("_vel") | F.col("_shift"))
+    )
+    which = F.array_compact(
+        F.array(
+            F.when(F.col("_vel"), F.struct(F.lit(6).alias("o"), F.lit(VELOCITY[0]).alias("n"),
+                                           F.lit("Velocity spike: >3 txns in 10 min window").alias("r"),
+                                           F.lit(VELOCITY[1]).alias("c"))),
+            F.when(F.col("_shift"), F.struct(F.lit(8).alias("o"), F.lit(MERCHANT_SHIFT[0]).alias("n"),
+                                             F.lit("Rapid geographic shift: >2 merchants in 30 min").alias("r"),
+                                             F.lit(MERCHANT_SHIFT[1]).alias("c"))),
+        )
+    )
+    history = tx.join(flagged, "user_id", "inner").select(*TXN_COLUMNS, F.explode(which).alias("_k"))
+    history_hits = history.select(
+        F.col("_k.o").cast("int").alias("checker_order"),
+        F.col("_k.n").alias("checker_name"),
+        F.array("user_id").alias("group_key"),
+        F.col("_k.r").alias("reason"),
+        F.col("_k.c").cast("double").alias("confidence_score"),
+        *TXN_COLUMNS,
+    )
+
+    stats = (
+        tx.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.median("amount").alias("_median"), exact_mean("amount").alias("_mean"))
+    )
+    median_rows = tx.join(stats.filter(F.col("_rows") >= 2), "user_id").filter(F.col("amount") > F.lit(3.0) * F.col("_median"))
+    median_hits = as_hits(
+        median_rows, MEDIAN_ANOMALY[0], F.array("user_id"),
+        F.concat(F.lit("Transaction exceeds 3.0x user median ($"), money_text("_median"), F.lit(")")),
+        MEDIAN_ANOMALY[1], checker_order=9,
+    )
+    unusual_rows = one_off_rows(tx).join(stats, "user_id").filter(F.col("amount") > F.lit(2.0) * F.col("_mean"))
+    unusual_hits = as_hits(
+        unusual_rows, UNUSUAL_MERCHANT[0], F.array("user_id"),
+        F.concat(F.lit("New merchant with 2.0x avg amount ($"), money_text("_mean"), F.lit(")")),
+        UNUSUAL_MERCHANT[1], checker_order=11,
+    )
+    parts = [
+        history_hits,
+        with_order(merchant_repetition(tx), 7),
+        median_hits,
+        with_order(nighttime_high_value(tx), 10),
+        unusual_hits,
+    ]
+    return union_hits(parts)

@@ -38,8 +38,7 @@ def default_rule_hits(tx: DataFrame, config: DataFrame) -> DataFrame:
 
 def detector_hits(tx: DataFrame) -> DataFrame:
     """All six detectors at their standard settings, checker_order 6 to 11."""
-    parts = [with_order(fn(tx, **settings), order) for order, fn, settings in DEFAULT_DETECTORS]
-    return union_hits(parts)
+    return det.standard_detector_hits(tx)
 
 
 def run_hits(tx: DataFrame, config: DataFrame) -> DataFrame:
@@ -59,13 +58,8 @@ def run_hits_from_payments(payments: DataFrame, config: DataFrame, tx: DataFrame
     raw = projected_transactions(payments)
     if tx is None:
         tx = materialize(normalize_transactions(payments))
-    parts = [default_rule_hits(raw, config).select(*RUN_HIT_COLUMNS).distinct()]
-    for order, fn, settings in DEFAULT_DETECTORS:
-        if fn is det.nighttime_high_value:
-            parts.append(with_order(fn(raw, **settings), order).distinct())
-        else:
-            parts.append(with_order(fn(tx, **settings), order))
-    return union_hits(parts)
+    rules = default_rule_hits(raw, config).select(*RUN_HIT_COLUMNS).distinct()
+    return rules.unionByName(det.standard_detector_hits(tx))
 
 
 def configured_checker_hits(tx: DataFrame, config: DataFrame) -> tuple[DataFrame, DataFrame]:
