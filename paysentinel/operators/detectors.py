@@ -184,10 +184,9 @@ DETECTOR_KINDS = {
 def standard_detector_hits(tx: DataFrame) -> DataFrame:
     """All six detectors at their standard settings, sharing work (checker_order 6-11).
 
-    * Velocity (10 min, > 3) and merchant shift (30 min, > 2) read one
-      (account, 2-hour bucket) partitioning and one window pass; their flagged
-      accounts come out of one small aggregate and are expanded to history by
-      a single join.
+    * Velocity (10 min, > 3) and merchant shift (30 min, > 2) read the same
+      (account, 2-hour bucket) partitioning; their flagged accounts come out
+      of one small aggregate and are expanded to history by a single join.
     * Median anomaly and unusual merchant share one per-account aggregate
       (row count, exact median, exact mean).
     Results equal the union of the individual detectors.
@@ -197,20 +196,24 @@ def standard_detector_hits(tx: DataFrame) -> DataFrame:
     from paysentinel.functions.timecols import MICROS_PER_MINUTE as MIN
     from paysentinel.operators.aggregates import exact_mean
     from paysentinel.operators.hits import union_hits, with_order
-    from paysentinel.operators.windows import with_time_buckets
+    from paysentinel.operators.windows import trailing_distinct, with_time_buckets
 
     vel_w, vel_k, shift_w, shift_k = 10 * MIN, 3, 30 * MIN, 2
-    base = tx.filter(F.col("user_id").isNotNull()).select("user_id", "merchant_name", "timestamp")
+    base = tx.filter(F.col("user_id").isNotNull()).select("txn_id", "user_id", "merchant_name", "timestamp")
     b = with_time_buckets(base, shift_w)
     w = Window.partitionBy("user_id", "_bucket").orderBy("_m")
-    per_row = b.select(
+    vel_rows = b.select(
         "user_id",
-        ((F.col("_m") - F.lag("_m", vel_k).over(w)) <= F.lit(vel_w)).alias("_vel"),
-        (F.size(F.collect_set("merchant_name").over(w.rangeBetween(-shift_w, 0))) > shift_k).alias("_shift"),
+        F.coalesce((F.col("_m") - F.lag("_m", vel_k).over(w)) <= F.lit(vel_w), F.lit(False)).alias("_vel"),
+        F.lit(False).alias("_shift"),
+    )
+    shift_rows = trailing_distinct(base, ["user_id"], "merchant_name", shift_w, "_d").select(
+        "user_id", F.lit(False).alias("_vel"), (F.col("_d") > shift_k).alias("_shift")
     )
     flagged = (
-        per_row.groupBy("user_id")
-        .agg(F.max(F.coalesce("_vel", F.lit(False))).alias("_vel"), F.max("_shift").alias("_shift"))
+        vel_rows.unionByName(shift_rows)
+        .groupBy("user_id")
+        .agg(F.max("_vel").alias("_vel"), F.max("_shift").alias("_shift"))
         .filter(F.col("_vel") | F.col("_shift"))
     )
     which = F.array_compact(

@@ -11,7 +11,8 @@ complete inside it.  Only about ``1 / bucket_factor`` of the rows are copied.
 
 Counting uses two growing frames (all rows up to ``t`` minus all rows before
 ``t - W``), which Spark evaluates incrementally, instead of a sliding frame
-that is re-aggregated at every row.
+that is re-aggregated at every row; distinct counts use merged presence
+intervals and a running sum (see :func:`trailing_distinct`).
 """
 
 from __future__ import annotations
@@ -71,14 +72,47 @@ def trailing_count(tx: DataFrame, keys: list[str], window_us: int, out: str = "w
 def trailing_distinct(
     tx: DataFrame, keys: list[str], value: str, window_us: int, out: str
 ) -> DataFrame:
-    """Per row: distinct non-null ``value`` among rows of the same keys in ``[t - W, t]``."""
+    """Per row: distinct non-null ``value`` among rows of the same keys in ``[t - W, t]``.
+
+    A value is present in the window ending at t exactly when t lies in
+    ``[s, s + W]`` for one of its occurrences s.  Per value, those intervals
+    are merged (one ``lag`` and one aggregate) and clipped to the time bucket,
+    so each value contributes at most one interval covering any t.  The
+    distinct count is then the number of intervals covering t: a running sum
+    over interval starts (+1) and ends (-1) in time order, read at each row.
+    Linear after sorting, however dense the window.
+    """
+    window_us = int(window_us)
+    bucket_us = max(window_us, 1) * DEFAULT_BUCKET_FACTOR
     base = _not_null(tx, keys)
     b = with_time_buckets(base, window_us)
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_m").rangeBetween(-int(window_us), 0)
+    part = [*keys, "_bucket"]
+    occ = b.filter(F.col(value).isNotNull()).select(*part, value, "_m")
+    wv = Window.partitionBy(*part, value).orderBy("_m")
+    starts = F.coalesce((F.col("_m") - F.lag("_m").over(wv)) > F.lit(window_us), F.lit(True))
+    occ = occ.withColumn("_start", starts.cast("int")).withColumn(
+        "_iv", F.sum("_start").over(wv.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    lo = F.col("_bucket") * F.lit(bucket_us)
+    hi = (F.col("_bucket") + 1) * F.lit(bucket_us) - 1
+    ivs = (
+        occ.groupBy(*part, value, "_iv")
+        .agg(F.min("_m").alias("_a"), (F.max("_m") + F.lit(window_us)).alias("_b"))
+        .select(*part, F.greatest("_a", lo).alias("_a"), F.least("_b", hi).alias("_b"))
+        .filter(F.col("_a") <= F.col("_b"))
+    )
+    events = ivs.select(*part, F.col("_a").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")).unionByName(
+        ivs.select(*part, (F.col("_b") + 1).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"))
+    )
+    queries = b.filter(~F.col("_ctx")).withColumn("_t", F.col("_m")).withColumn("_kind", F.lit(1)).withColumn(
+        "_delta", F.lit(0)
+    )
+    both = queries.unionByName(events, allowMissingColumns=True)
+    w = Window.partitionBy(*part).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        b.withColumn(out, F.size(F.collect_set(value).over(w)).cast("long"))
-        .filter(~F.col("_ctx"))
-        .drop("_m", "_bucket", "_ctx")
+        both.withColumn(out, F.sum("_delta").over(w).cast("long"))
+        .filter(F.col("_kind") == 1)
+        .drop("_m", "_bucket", "_ctx", "_t", "_kind", "_delta")
     )
 
 

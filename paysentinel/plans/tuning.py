@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentinel.functions.timecols import MICROS_PER_MINUTE
-from paysentinel.operators.windows import with_time_buckets
+from paysentinel.operators.windows import trailing_distinct, with_time_buckets
 from paysentinel.plans.catalog import table, transactions
 from paysentinel.plans.monitoring import run_hits_from_payments
 
@@ -23,32 +23,32 @@ SWEEP_GRID = {
 def _max_counts(tx: DataFrame, keys: list[str], windows_min: list[int], distinct: str | None) -> DataFrame:
     """Per key: its row count and, per window, the largest trailing count.
 
-    One bucketed pass evaluates every window length (buckets sized for the
-    longest window), counting rows with growing frames or distinct values
-    with range frames.
+    Row counts evaluate every window length in one bucketed pass (buckets
+    sized for the longest window) with growing frames; distinct counts use
+    the interval method of :func:`trailing_distinct`, one pass per length.
     """
-    base = tx.select(*keys, "timestamp", *([distinct] if distinct else []))
+    rows = tx
     for k in keys:
-        base = base.filter(F.col(k).isNotNull())
-    longest = max(windows_min) * MICROS_PER_MINUTE
-    b = with_time_buckets(base, longest)
+        rows = rows.filter(F.col(k).isNotNull())
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    if distinct:
+        out = sizes
+        for wm in windows_min:
+            counted = trailing_distinct(rows.select(*keys, distinct, "timestamp"), keys, distinct,
+                                        wm * MICROS_PER_MINUTE, "_c")
+            out = out.join(counted.groupBy(*keys).agg(F.max("_c").alias(f"_c{wm}")), keys, "left")
+        return out
+    base = rows.select(*keys, "timestamp")
+    b = with_time_buckets(base, max(windows_min) * MICROS_PER_MINUTE)
     w = Window.partitionBy(*keys, "_bucket").orderBy("_m")
     cols = []
     for wm in windows_min:
         us = wm * MICROS_PER_MINUTE
-        if distinct:
-            c = F.size(F.collect_set(distinct).over(w.rangeBetween(-us, 0)))
-        else:
-            c = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0)) - F.count(F.lit(1)).over(
-                w.rangeBetween(Window.unboundedPreceding, -(us + 1))
-            )
-        cols.append(c.alias(f"_c{wm}"))
-    per_row = b.select(*keys, *cols)
-    peaks = per_row.groupBy(*keys).agg(*[F.max(f"_c{wm}").alias(f"_c{wm}") for wm in windows_min])
-    rows = tx
-    for k in keys:
-        rows = rows.filter(F.col(k).isNotNull())
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        c = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0)) - F.count(F.lit(1)).over(
+            w.rangeBetween(Window.unboundedPreceding, -(us + 1))
+        )
+        cols.append(F.when(~F.col("_ctx"), c).alias(f"_c{wm}"))
+    peaks = b.select(*keys, *cols).groupBy(*keys).agg(*[F.max(f"_c{wm}").alias(f"_c{wm}") for wm in windows_min])
     return sizes.join(peaks, keys, "left")
 
 
