@@ -62,3 +62,10 @@ SELECT DISTINCT txn_id, user_id, "timestamp", merchant_name,
        CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount
 FROM payments
 """
+
+
+def transactions_from_rows(spark, rows) -> DataFrame:
+    """A transactions table from literal rows ``(txn_id, user_id, timestamp, merchant_name, amount)``."""
+    from paysentinel.schema import TXN_SCHEMA
+
+    return project_transactions(spark.createDataFrame(rows, TXN_SCHEMA))
