@@ -85,8 +85,10 @@ def trailing_distinct(
     window_us = int(window_us)
     bucket_us = max(window_us, 1) * DEFAULT_BUCKET_FACTOR
     base = _not_null(tx, keys)
-    b = with_time_buckets(base, window_us)
     part = [*keys, "_bucket"]
+    # One exchange: every later window and aggregate is keyed by a superset
+    # of (keys, bucket), so this hash partitioning serves them all.
+    b = with_time_buckets(base, window_us).repartition(*part)
     occ = b.filter(F.col(value).isNotNull()).select(*part, value, "_m")
     wv = Window.partitionBy(*part, value).orderBy("_m")
     starts = F.coalesce((F.col("_m") - F.lag("_m").over(wv)) > F.lit(window_us), F.lit(True))
@@ -101,8 +103,12 @@ def trailing_distinct(
         .select(*part, F.greatest("_a", lo).alias("_a"), F.least("_b", hi).alias("_b"))
         .filter(F.col("_a") <= F.col("_b"))
     )
-    events = ivs.select(*part, F.col("_a").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_delta")).unionByName(
-        ivs.select(*part, (F.col("_b") + 1).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"))
+    edges = F.array(
+        F.struct(F.col("_a").alias("t"), F.lit(1).alias("d")),
+        F.struct((F.col("_b") + 1).alias("t"), F.lit(-1).alias("d")),
+    )
+    events = ivs.select(*part, F.explode(edges).alias("_e")).select(
+        *part, F.col("_e.t").alias("_t"), F.lit(0).alias("_kind"), F.col("_e.d").alias("_delta")
     )
     queries = b.filter(~F.col("_ctx")).withColumn("_t", F.col("_m")).withColumn("_kind", F.lit(1)).withColumn(
         "_delta", F.lit(0)
