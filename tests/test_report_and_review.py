@@ -121,3 +121,43 @@ def test_review_hits_map_positions(spark):
     status = {r.batch_id: (r.attempts, r.status, r.flagged_rows) for r in mr.review_status(
         responses, replies, mr.review_hits(replies, members)).collect()}
     assert status == {1: (2, "flagged", 3), 2: (1, "unparseable", 0)}
+
+
+def test_report_matches_python_rendering(spark, data_root):
+    """The report over the sample payments, rendered independently in Python."""
+    import os
+
+    from paysentinel.plans.reporting import flag_text_report_job
+    from tests.oracle import duck
+    from paysentinel.plans.monitoring import DEFAULT_RULE_HITS_SQL
+
+    base = os.path.join(data_root, "sf0.01")
+    hits = duck(base, DEFAULT_RULE_HITS_SQL)
+
+    def key(r):
+        return tuple((v is not None and v == v, v if v is not None and v == v else 0)
+                     for v in (r.user_id, r.timestamp, r.merchant_name, r.amount, r.txn_id))
+
+    def ts_text(t):
+        if t is None or t != t:
+            return "None"
+        s = t.strftime("%Y-%m-%d %H:%M:%S")
+        return s + (f".{t.microsecond:06d}" if t.microsecond else "")
+
+    def money(a):
+        return "None" if a is None or a != a else f"{a:.2f}"
+
+    lines = ["Fraud Detection Results", "=" * 80, ""]
+    groups = sorted(hits.groupby("checker_order"), key=lambda g: g[0])
+    lines += [f"Total fraud patterns detected: {len(groups)}", ""]
+    for k, (_, g) in enumerate(groups, 1):
+        first = g.iloc[0]
+        lines += [f"Pattern #{k}", f"  Checker: {first.checker_name}", f"  Reason: {first.reason}",
+                  f"  Confidence: {first.confidence_score:.2f}", f"  Transactions ({len(g)}):"]
+        for r in sorted(g.itertuples(), key=key):
+            user = "None" if r.user_id is None else r.user_id
+            merchant = "None" if r.merchant_name is None else r.merchant_name
+            lines.append(f"    - {user} | {ts_text(r.timestamp)} | {merchant} | ${money(r.amount)}")
+        lines.append("")
+    got = [r.text for r in flag_text_report_job(spark, base).orderBy("line_no").collect()]
+    assert got == lines
