@@ -49,3 +49,29 @@ def _has_checkpoint_dir(spark) -> bool:
     from paysentinel.session import ensure_checkpoint_dir
 
     return ensure_checkpoint_dir(spark)
+
+
+def global_prefix_sum(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows before this one in ``order``.
+
+    Same scheme as :func:`global_index`: range partitions, a running sum
+    inside each partition, and the totals of earlier partitions.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True) if _has_checkpoint_dir(spark) else ranged.cache()
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_n"))
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_pid", "_local", "_offset")
+    )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentinel.operators import detectors as det
-from paysentinel.operators.detectors import DEFAULT_DETECTORS
 from paysentinel.operators.hits import union_hits, with_order
 from paysentinel.operators.rules import Rule, fused_rule_hits
 from paysentinel.plans.catalog import TX_CTE, rowwise, table, transactions

@@ -10,7 +10,6 @@ loaded rows, quarantined lines and the processed file names to its own
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysentinel.sources import storage
 from paysentinel.sources.feed import feed_ingest

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from paysentinel.operators import detectors as det
 from paysentinel.operators.windows import rolling_count, rolling_distinct_merchants

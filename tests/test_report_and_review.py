@@ -161,3 +161,15 @@ def test_report_matches_python_rendering(spark, data_root):
         lines.append("")
     got = [r.text for r in flag_text_report_job(spark, base).orderBy("line_no").collect()]
     assert got == lines
+
+
+def test_global_prefix_sum(spark):
+    from paysentinel.operators.ordering import global_prefix_sum
+
+    df = spark.range(0, 500).withColumn("w", (F.col("id") % 7).cast("long"))
+    got = {r.id: r.before for r in global_prefix_sum(df, [F.col("id")], "w", "before").collect()}
+    running, want = 0, {}
+    for i in range(500):
+        want[i] = running
+        running += i % 7
+    assert got == want

@@ -4,7 +4,6 @@ bounds against exact values, and held-out accuracy of the learned score."""
 import os
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from paysentinel.plans import scoring, tuning
