@@ -120,20 +120,22 @@ def one_off_merchants(tx: DataFrame) -> DataFrame:
 
 
 def one_off_rows(tx: DataFrame) -> DataFrame:
-    """Full transaction rows of the one-off (account, merchant) pairs."""
+    """Full transaction rows of the one-off (account, merchant) pairs.
+
+    Each kept group has a single row, so its fields come straight out of the
+    aggregate.  They are taken as separate fixed-width ``first`` values (id,
+    time, amount), which keeps the aggregate a hash aggregate with map-side
+    combining rather than a sort-based one.
+    """
     return (
         tx.filter(F.col("user_id").isNotNull() & F.col("merchant_name").isNotNull())
         .groupBy("user_id", "merchant_name")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.first(F.struct("txn_id", "timestamp", "amount")).alias("_row"),
+            F.first("txn_id").alias("txn_id"),
+            F.first("timestamp").alias("timestamp"),
+            F.first("amount").alias("amount"),
         )
         .filter(F.col("_n") == 1)
-        .select(
-            F.col("_row.txn_id").alias("txn_id"),
-            "user_id",
-            F.col("_row.timestamp").alias("timestamp"),
-            "merchant_name",
-            F.col("_row.amount").alias("amount"),
-        )
+        .select("txn_id", "user_id", "timestamp", "merchant_name", "amount")
     )
