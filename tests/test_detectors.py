@@ -106,3 +106,36 @@ def test_session_time_zone_does_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert ny == utc == {1: 1, 2: 2, 3: 2}
+
+
+def _brute_distinct(rows, minutes):
+    out = {}
+    for i, u, t, m, a in rows:
+        if u is None or t is None:
+            continue
+        lo = t - dt.timedelta(minutes=minutes)
+        out[i] = len({m2 for j, u2, t2, m2, a2 in rows if u2 == u and t2 is not None and m2 is not None and lo <= t2 <= t})
+    return out
+
+
+def test_distinct_merchants_match_brute_force_across_buckets(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2025, 3, 8, 22, 0, 0)
+    rows = []
+    for i in range(600):
+        u = rnd.choice(["a", "b", None])
+        t = None if rnd.random() < 0.03 else base + dt.timedelta(seconds=rnd.randrange(0, 8 * 3600) // 20 * 20)
+        m = rnd.choice(["m1", "m2", "m3", "m4", "M1", " m1", None])
+        rows.append((i, u, t, m, 1.0))
+    for minutes in (10, 30):
+        want = _brute_distinct(rows, minutes)
+        for parts in (1, 5):
+            got = {r.txn_id: r.window_merchants
+                   for r in rolling_distinct_merchants(frame(spark, rows).repartition(parts), minutes).collect()}
+            assert got == want
+    flagged = {u for i, u, t, m, a in rows if _brute_distinct(rows, 30).get(i, 0) > 2}
+    assert {r.user_id for r in det.merchant_shift(frame(spark, rows), 30, 2).collect()} == flagged
+    from paysentinel.operators.detectors import standard_detector_hits
+
+    shared = {r.user_id for r in standard_detector_hits(frame(spark, rows)).filter("checker_order = 8").collect()}
+    assert shared == flagged
