@@ -20,12 +20,12 @@ MONEY_DECIMAL = "decimal(38,6)"
 
 def exact_sum(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(MONEY_DECIMAL)).cast("double")
+    return F.sum(c.try_cast(MONEY_DECIMAL)).cast("double")
 
 
 def exact_mean(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(MONEY_DECIMAL)).cast("double")
+    return F.avg(c.try_cast(MONEY_DECIMAL)).cast("double")
 
 
 _OPS = {

@@ -242,7 +242,7 @@ def hourly_spend_stream(stream: DataFrame) -> DataFrame:
 def _fold_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.groupBy("user_id", "window_start").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(F.col("amount").cast(MONEY_DECIMAL)).alias("total_amount"),
+        F.sum(F.col("amount").try_cast(MONEY_DECIMAL)).alias("total_amount"),
         F.max("amount").alias("max_amount"),
     )
 
