@@ -80,12 +80,16 @@ def rule_hits(tx: DataFrame, rule: Rule) -> DataFrame:
     return predicate_rule(tx, rule.name, rule.condition, rule.reason, rule.confidence)
 
 
-def fused_rule_hits(tx: DataFrame, rules: list[Rule], carry: list[str] | None = None) -> DataFrame:
+def fused_rule_hits(
+    tx: DataFrame, rules: list[Rule], carry: list[str] | None = None, filter_first: bool = True
+) -> DataFrame:
     """Hits of several rules from one scan, one row per (rule, matching row).
 
     Rows matching no rule are dropped by a filter on the OR of all rules, which
     Catalyst can push into the scan; each survivor is exploded into the rules
     it matches.  ``carry`` names extra input columns kept after the hit columns.
+    ``filter_first=False`` skips that filter when the caller has already
+    applied a pushable one (rows matching no rule explode to nothing anyway).
     """
     carry = list(carry or [])
     if not rules:
@@ -106,7 +110,8 @@ def fused_rule_hits(tx: DataFrame, rules: list[Rule], carry: list[str] | None =
             ]
         )
     )
-    exploded = tx.filter(any_of(*[r.condition for r in rules])).select(
+    source = tx.filter(any_of(*[r.condition for r in rules])) if filter_first else tx
+    exploded = source.select(
         *TXN_COLUMNS, *carry, F.explode(tagged).alias("_rule")
     )
     return exploded.select(

@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysentinel.functions.predicates import any_of, field
+from paysentinel.functions.predicates import any_of, field, from_spec
 from paysentinel.functions.text import money_text, timestamp_text
 from paysentinel.functions.timecols import epoch_micros, hour_of_day
 from paysentinel.operators import aggregates as agg
@@ -47,31 +47,31 @@ FROM tx
 
 # ------------------------------------------------------------------- filters
 def filter_gt_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">", 500))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">", 500), field("amount", ">", 500))
 
 
 def filter_lt_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "<", 1.0))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "<", 1.0), field("amount", "<", 1.0))
 
 
 def filter_ge_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">=", 1000))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", ">=", 1000), field("amount", ">=", 1000))
 
 
 def filter_le_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "timestamp", "<=", "2025-01-31 23:59:59"))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "timestamp", "<=", "2025-01-31 23:59:59"), field("timestamp", "<=", "2025-01-31 23:59:59"))
 
 
 def filter_eq_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "==", 10.0))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "amount", "==", 10.0), field("amount", "==", 10.0))
 
 
 def filter_ne_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "!=", "Starlight Coffee"))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "!=", "Starlight Coffee"), field("merchant_name", "!=", "Starlight Coffee"))
 
 
 def filter_contains_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "contains", "Casino"))
+    return rowwise(spark, base_dir, lambda tx: filter_field(tx, "merchant_name", "contains", "Casino"), field("merchant_name", "contains", "Casino"))
 
 
 FILTER_GT_SQL = TX_CTE + TX_SELECT + " WHERE amount > 500"
@@ -110,15 +110,15 @@ PREDICATE_NOT_TREE = {
 
 
 def predicate_and_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_AND_TREE))
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_AND_TREE), from_spec(PREDICATE_AND_TREE))
 
 
 def predicate_or_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_OR_TREE))
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_OR_TREE), from_spec(PREDICATE_OR_TREE))
 
 
 def predicate_not_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_NOT_TREE))
+    return rowwise(spark, base_dir, lambda tx: filter_tree(tx, PREDICATE_NOT_TREE), from_spec(PREDICATE_NOT_TREE))
 
 
 PREDICATE_AND_SQL = TX_CTE + TX_SELECT + """ WHERE amount > 500
@@ -134,7 +134,7 @@ def filter_sql_condition_job(spark, base_dir):
     config = table(spark, base_dir, "checker_config")
     row = config.filter(F.col("checker_name") == "SqlNightCasino").select("params").first()
     condition = json.loads(row["params"])["condition"]
-    return rowwise(spark, base_dir, lambda tx: filter_sql(tx, condition))
+    return rowwise(spark, base_dir, lambda tx: filter_sql(tx, condition), F.expr(condition))
 
 
 FILTER_SQL_CONDITION_SQL = TX_CTE + TX_SELECT + """ WHERE hour("timestamp") BETWEEN 0 AND 4
@@ -144,7 +144,7 @@ FILTER_SQL_CONDITION_SQL = TX_CTE + TX_SELECT + """ WHERE hour("timestamp") BETW
 # --------------------------------------------------------------------- rules
 def predicate_rule_job(spark, base_dir):
     cond = any_of(field("amount", ">=", 2500), field("merchant_name", "contains", "Casino"))
-    return rowwise(spark, base_dir, lambda tx: predicate_rule(tx, "LargeOrCasino", cond, "Large or casino spend"))
+    return rowwise(spark, base_dir, lambda tx: predicate_rule(tx, "LargeOrCasino", cond, "Large or casino spend"), cond)
 
 
 PREDICATE_RULE_SQL = TX_CTE + """SELECT 'LargeOrCasino' AS checker_name, []::VARCHAR[] AS group_key,
@@ -154,23 +154,28 @@ FROM tx WHERE amount >= 2500 OR contains(merchant_name, 'Casino')"""
 
 
 def rule_high_value_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("HighValueChecker")))
+    rule = default_rule("HighValueChecker")
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, rule), rule.condition)
 
 
 def rule_round_amount_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("RoundAmountTestChecker")))
+    rule = default_rule("RoundAmountTestChecker")
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, rule), rule.condition)
 
 
 def rule_risky_merchant_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("CryptoMerchantChecker")))
+    rule = default_rule("CryptoMerchantChecker")
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, rule), rule.condition)
 
 
 def rule_very_high_value_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("VeryHighValueChecker")))
+    rule = default_rule("VeryHighValueChecker")
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, rule), rule.condition)
 
 
 def rule_electronics_combo_job(spark, base_dir):
-    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, default_rule("HighRiskComboChecker")))
+    rule = default_rule("HighRiskComboChecker")
+    return rowwise(spark, base_dir, lambda tx: rule_hits(tx, rule), rule.condition)
 
 
 def _rule_sql(name, reason, conf, where):

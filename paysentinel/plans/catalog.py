@@ -19,13 +19,22 @@ def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_transactions(table(spark, base_dir, "payments"))
 
 
-def rowwise(spark: SparkSession, base_dir: str, fn) -> DataFrame:
+def rowwise(spark: SparkSession, base_dir: str, fn, prefilter=None) -> DataFrame:
     """Apply a row-local operator before removing redelivered copies.
 
     Copies are identical, so filtering first and de-duplicating the survivors
     gives the same rows while shuffling only what matched.
+
+    ``prefilter`` is the operator's condition evaluated on the raw columns,
+    where Parquet can use it (the cleaned amount is an expression, which the
+    reader cannot filter on).  On raw columns a NaN amount can only make a
+    condition pass, never fail, so the pre-filter keeps every row the exact
+    condition keeps; the exact condition still runs afterwards.
     """
-    return fn(projected_transactions(table(spark, base_dir, "payments"))).distinct()
+    payments = table(spark, base_dir, "payments")
+    if prefilter is not None:
+        payments = payments.filter(prefilter)
+    return fn(projected_transactions(payments)).distinct()
 
 
 # DuckDB text of the clean transactions, the common start of the reference SQL

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paysentinel.operators import detectors as det
 from paysentinel.operators.hits import union_hits, with_order
+from paysentinel.functions.predicates import any_of
 from paysentinel.operators.rules import Rule, fused_rule_hits
 from paysentinel.plans.catalog import TX_CTE, rowwise, table, transactions
 from paysentinel.plans.config import (
@@ -25,14 +26,21 @@ from paysentinel.schema import RUN_HIT_COLUMNS
 from paysentinel.session import materialize
 
 
-def default_rule_hits(tx: DataFrame, config: DataFrame) -> DataFrame:
-    """The five default rules, as configured in rows 1 to 5 of ``checker_config``."""
-    specs = [s for s in load_specs(config.filter(F.col("checker_order").between(1, 5)), tx)]
+def configured_default_rules(config: DataFrame, probe: DataFrame) -> list[Rule]:
+    """The five default rules as configured in rows 1 to 5 of ``checker_config``."""
+    specs = load_specs(config.filter(F.col("checker_order").between(1, 5)), probe)
     bad = [s for s in specs if not s.valid or s.kind not in ROW_KINDS]
     if bad:
         raise ValueError(f"default rules are misconfigured: {[(s.checker_name, s.problems) for s in bad]}")
-    rules = [Rule(s.checker_order, s.checker_name, s.condition, s.reason, s.confidence) for s in specs]
-    return fused_rule_hits(tx, rules)
+    return [Rule(s.checker_order, s.checker_name, s.condition, s.reason, s.confidence) for s in specs]
+
+
+def default_rule_hits(
+    tx: DataFrame, config: DataFrame, rules: list[Rule] | None = None, filter_first: bool = True
+) -> DataFrame:
+    """The five default rules, as configured in rows 1 to 5 of ``checker_config``."""
+    chosen = rules if rules is not None else configured_default_rules(config, tx)
+    return fused_rule_hits(tx, chosen, filter_first=filter_first)
 
 
 def detector_hits(tx: DataFrame) -> DataFrame:
@@ -54,11 +62,12 @@ def run_hits_from_payments(payments: DataFrame, config: DataFrame, tx: DataFrame
     """
     from paysentinel.sources.payments import normalize_transactions, projected_transactions
 
-    raw = projected_transactions(payments)
     if tx is None:
         tx = materialize(normalize_transactions(payments))
-    rules = default_rule_hits(raw, config).select(*RUN_HIT_COLUMNS).distinct()
-    return rules.unionByName(det.standard_detector_hits(tx))
+    rules = configured_default_rules(config, tx)
+    raw = projected_transactions(payments.filter(any_of(*[r.condition for r in rules])))
+    rule_hits = default_rule_hits(raw, config, rules, filter_first=False).select(*RUN_HIT_COLUMNS).distinct()
+    return rule_hits.unionByName(det.standard_detector_hits(tx))
 
 
 def configured_checker_hits(tx: DataFrame, config: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +101,13 @@ def configured_checker_hits(tx: DataFrame, config: DataFrame) -> tuple[DataFrame
 # ---------------------------------------------------------------- jobs
 def default_rule_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     config = table(spark, base_dir, "checker_config")
-    return rowwise(spark, base_dir, lambda tx: default_rule_hits(tx, config))
+    rules = configured_default_rules(config, transactions(spark, base_dir))
+    return rowwise(
+        spark,
+        base_dir,
+        lambda tx: default_rule_hits(tx, config, rules, filter_first=False),
+        any_of(*[r.condition for r in rules]),
+    )
 
 
 def detector_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,7 +226,8 @@ def median_anomaly_job(spark, base_dir):
 
 
 def nighttime_high_value_job(spark, base_dir):
-    return rowwise(spark, base_dir, det.nighttime_high_value)
+    # Raw-column pre-filter (hours 2 to 5, amount from 1000) that Parquet can use.
+    return rowwise(spark, base_dir, det.nighttime_high_value, F.col("amount") >= F.lit(1000.0))
 
 
 def unusual_merchant_job(spark, base_dir):
