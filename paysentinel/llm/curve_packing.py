@@ -10,6 +10,7 @@ lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from paysentinel.session import new_scratch_path
 DIMENSIONS, BITS = 3, 16
 VECTOR = 1024
 #: Words whose tokens a task remembers at most.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
+#: Marks at the end of a word, after a Latin letter; vocabularies keep them apart from it.
+MARKS = re.compile(rb"(?<=[a-z\x9f-\xb6\xb8-\xbf])(?<![^\xc3][\x80-\xff])([.,!?;:]+)(?=[ \t\n\x0b\x0c\r]|$)")
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -76,30 +79,65 @@ def _curve_places():
     return F.pandas_udf(places, "long")
 
 
-def _tokens(tokenizer_json, end_id: int):
-    """Turn ordered documents into token ids; each task numbers its own tokens from 0.
+def _units(text: bytes) -> list[bytes]:
+    """Cut a text where the vocabulary does too: at white space and before closing marks."""
+    if b"<|" not in text:  # else it may spell a special token, which has a case
+        text = text.lower()
+    return MARKS.sub(rb" \1", text).split()
 
-    The vocabulary's words end at white space, so each word is encoded once and
-    remembered.
-    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class Encoder:
+    """Token ids of words, each encoded once and remembered."""
+
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        known: dict[bytes, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        size = self.tokenizer.get_vocab_size()
+        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, split: list[list[bytes]]) -> None:
+        new = {word for words in split for word in words if word not in self.known}
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = {word for words in split for word in words}
+        # Words of letters alone end in one closing token each, so many can go in one call.
+        plain, other = [], []
+        for word in new:
+            text = word.decode()
+            (plain if text.isalpha() else other).append(text)
+        for low in range(0, len(plain), 500):
+            some = plain[low : low + 500]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                for text, a, b in zip(some, cuts, cuts[1:], strict=False):
+                    self.known[text.encode()] = data[a:b]
+            else:
+                other += some
+        for low in range(0, len(other), 5000):
+            some = other[low : low + 5000]
+            for text, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = [_units(text) for text in texts]
+        self.learn(split)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def _tokens(tokenizer_json, end_id: int):
+    """Turn ordered documents into token ids; each task numbers its own tokens from 0."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(tokenizer_json.value)
         end = np.array([end_id], "<u4").tobytes()
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, texts in in_parts(batch["text"]):
-                split = [text.split() for text in texts]
-                new = list({word for words in split for word in words if word not in known})
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list({word for words in split for word in words})
-                encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
+                ids = [tokens + end for tokens in encoder.encode(texts)]
                 sizes = np.array([len(i) // 4 for i in ids])
                 starts = position + np.cumsum(sizes) - sizes
                 position += int(sizes.sum())

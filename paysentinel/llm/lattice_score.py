@@ -1,7 +1,8 @@
 """Language-model scores from a subword lattice.
 
 The vocabulary of an existing subword tokenizer gives the pieces; how likely each piece
-is comes from the training documents.  A word's probability is the sum over all ways to
+is comes from the training documents, by expectation-maximisation over all segmentations
+of their words.  A word's probability is the sum over all ways to
 build it from pieces, found by a forward recursion in log space, and a text's is the
 product over its words and one end mark.
 
@@ -23,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentinel.llm import common
-from paysentinel.llm.hashed_words import in_parts
+from paysentinel.llm.hashed_words import in_parts, mixed
 
-#: Words in the broadcast table, about 10 MB.
-FREQUENT = 200_000
+#: Words in the broadcast table at most: only words that make up at least this part of the
+#: collection are in it, and there cannot be more of those.
+FREQUENT = 1_000_000
+#: Rounds of expectation-maximisation.
+ROUNDS = 4
 #: Stands for the end of a text; no word holds a space.
 END = b" end"
 
@@ -47,63 +51,142 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _pieces(model):
-    """Count the pieces that the tokenizer cuts the training words into."""
+class Lattice:
+    """All ways to build each of many words from pieces, as arrays of edges.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import sentencepiece
+    A word begins with the mark that the vocabulary puts before words.  Pieces are found
+    by rolling hashes of the words' code points.  A character that is no piece has an edge
+    of its own, numbered after the last piece, so every word can be built.
+    """
 
-        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        total = np.zeros(tokenizer.vocab_size())
-        for batch in batches:
-            cut = tokenizer.encode([w.decode() for w in batch["word"]], num_threads=1)
-            sizes = [len(ids) for ids in cut]
-            ids = np.fromiter((i for ids in cut for i in ids), int, sum(sizes))
-            total += np.bincount(ids, np.repeat(batch["c"].to_numpy(), sizes), len(total))
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"piece": at, "times": total[at]})
+    STEP = 0x9E3779B97F4A7C15
 
-    return run
+    def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces), default=1)
+        joined = "".join(pieces)
+        at = np.cumsum([0] + [len(p) for p in pieces])
+        sums, back = self._sums(joined)
+        hashes = mixed((sums[at[1:]] - sums[at[:-1]]) * back[at[:-1]])
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[hashes >> np.uint64(42)] = True
+        self.unlisted = len(pieces)
 
+    def _sums(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        codes = mixed(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1))
+        powers = np.full((2, len(codes) + 1), 1, np.uint64)
+        powers[:, 1:] = [[self.STEP], [pow(self.STEP, -1, 2**64)]]
+        powers = np.multiply.accumulate(powers, axis=1)
+        return np.concatenate([[np.uint64(0)], np.cumsum(codes * powers[0, :-1])]), powers[1]
 
-def word_log_prob(word: str, piece_log_probs: dict[str, float], longest: int, unknown: float) -> float:
-    """Log probability of a word over all its segmentations.
+    def read(self, words: list[bytes]) -> np.ndarray:
+        """Find the edges of ``words``; returns the order in which they are held, shortest last."""
+        texts = ["▁" + w.decode() for w in words]
+        size = np.array([len(t) for t in texts])
+        held = np.argsort(-size, kind="stable")
+        size = size[held]
+        sums, back = self._sums("".join([texts[i] for i in held]))
+        begin = np.cumsum(size) - size
+        left = np.repeat(begin + size, size) - np.arange(size.sum())
+        found = []
+        for length in range(1, self.longest + 1):
+            start = np.flatnonzero(left >= length)
+            if not len(start):
+                break
+            key = mixed((sums[start + length] - sums[start]) * back[start])
+            likely = np.flatnonzero(self.maybe[key >> np.uint64(42)])
+            spot = np.minimum(np.searchsorted(self.hashes, key[likely]), len(self.hashes) - 1)
+            true = self.hashes[spot] == key[likely]
+            piece = np.full(len(start), -1)
+            piece[likely[true]] = self.order[spot[true]]
+            if length == 1:
+                piece[piece < 0] = self.unlisted
+            hit = np.flatnonzero(piece >= 0)
+            found.append((start[hit], np.full(len(hit), length), piece[hit]))
+        start, length, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        owner = np.repeat(np.arange(len(size)), size)[start]
+        # A word has one node more than characters; node t is what the first t characters reach.
+        reached = start - begin[owner] + length
+        order = np.lexsort((owner, reached))
+        self.piece, self.to = piece[order], (start + owner + length)[order]
+        self.source = (start + owner)[order]
+        self.steps = np.searchsorted(reached[order], np.arange(1, size[0] + 2))
+        self.last = begin + np.arange(len(size)) + size
+        return held
 
-    A character that no piece covers may stand alone at ``unknown``.
-    """
-    text = "▁" + word
-    ahead = [0.0]
-    get, exp, log = piece_log_probs.get, math.exp, math.log
-    for end in range(1, len(text) + 1):
-        ways = [
-            ahead[start] + p
-            for start in range(max(0, end - longest), end)
-            if (p := get(text[start:end])) is not None
-        ]
-        if not ways or get(text[end - 1]) is None:
-            ways.append(ahead[-1] + unknown)
-        if len(ways) == 1:
-            ahead.append(ways[0])
-            continue
-        top = max(ways)
-        ahead.append(top + log(sum([exp(way - top) for way in ways])))
-    return ahead[-1]
+    def forward(self, log_probs: np.ndarray) -> np.ndarray:
+        """The log probability of reaching each node, over all ways."""
+        self.reach = np.zeros(int(self.last[-1]) + 1)
+        self.weight = log_probs[self.piece]
+        for a, b in zip(self.steps, self.steps[1:], strict=False):
+            way, to = self.reach[self.source[a:b]] + self.weight[a:b], self.to[a:b]
+            new = np.flatnonzero(np.diff(to, prepend=-1))
+            top = np.maximum.reduceat(way, new)
+            total = np.add.reduceat(np.exp(way - np.repeat(top, np.diff(new, append=b - a))), new)
+            self.reach[to[new]] = top + np.log(total)
+        return self.reach[self.last]
+
+    def expected(self, times: np.ndarray) -> np.ndarray:
+        """How often each piece is used if the words occur ``times``, after :meth:`forward`."""
+        flow = np.zeros(len(self.reach))
+        flow[self.last] = times
+        share = np.exp(self.reach[self.source] + self.weight - self.reach[self.to])
+        for a, b in zip(self.steps[-2::-1], self.steps[:0:-1], strict=True):
+            share[a:b] *= flow[self.to[a:b]]
+            flow[self.source[a:b]] += share[a:b]
+        return np.bincount(self.piece, share, self.unlisted + 1)
+
+
+def _use_pieces(model):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces, log_probs, _ = model.value
+        lattice, total = Lattice(pieces), np.zeros(len(pieces) + 1)
+        for batch in batches:
+            held = lattice.read(list(batch["word"]))
+            lattice.forward(log_probs)
+            total += lattice.expected(batch["c"].to_numpy()[held])
+        yield pd.DataFrame({"piece": np.arange(len(total)), "times": total})
+
+    return run
 
 
 def _score_words(model):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        log_probs, unknown, end = model.value
-        longest = max(map(len, log_probs), default=1)
+        pieces, log_probs, end = model.value
+        lattice = Lattice(pieces)
         for batch in batches:
-            batch["log10"] = [
-                (end if w == END else word_log_prob(w.decode(), log_probs, longest, unknown)) / math.log(10)
-                for w in batch["word"]
-            ]
+            held, scores = lattice.read(list(batch["word"])), np.empty(len(batch))
+            scores[held] = lattice.forward(log_probs)
+            scores[(batch["word"] == END).to_numpy()] = end
+            batch["log10"] = scores / math.log(10)
             yield batch
 
     return run
 
 
+def learn_pieces(counts: DataFrame, pieces: list[str], ends: int, rounds: int = ROUNDS):
+    """Fit the pieces' probabilities to the training words; returns what the lattice needs.
+
+    Only sums for each piece reach the driver.  One more entry stands for every character
+    that is no piece; they share its probability.
+    """
+    spark = counts.sparkSession
+    words = counts.where((F.col("c") > 0) & (F.col("word") != F.lit(END)))
+    times = np.ones(len(pieces) + 1)
+    for left in range(rounds, -1, -1):
+        whole = times.sum() + ends + 0.5
+        log_probs = np.log(times / whole)
+        log_probs[-1] -= math.log(0x110000)
+        model = spark.sparkContext.broadcast((pieces, log_probs, math.log((ends + 0.5) / whole)))
+        if left:
+            used = words.mapInPandas(_use_pieces(model), "piece int, times double")
+            used = used.groupBy("piece").agg(F.sum("times").alias("times")).toPandas()
+            times = np.full(len(pieces) + 1, 0.01)
+            times[used["piece"]] += used["times"]
+    return model
+
+
 def _look_up(frequent):
     """Sum up each text's frequent words; the others go on as rows of their own."""
 
@@ -175,33 +258,19 @@ def score_texts(
         .agg(F.sum(F.col("n") + F.col("c")).alias("n"), F.sum("c").alias("c"))
     )
     train = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    with open(model_file, "rb") as file:
-        content = file.read()
-    pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
-    model = spark.sparkContext.broadcast(content)
-    # At most one row per piece of the vocabulary.
-    seen = (
-        counts.where((F.col("c") > 0) & (F.col("word") != F.lit(END)))
-        .mapInPandas(_pieces(model), "piece int, times double")
-        .groupBy("piece").agg(F.sum("times").alias("times")).toPandas()
-    )
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    special = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_byte)
+    pieces = [tokenizer.id_to_piece(i) for i in range(tokenizer.vocab_size()) if not any(test(i) for test in special)]
     ends = counts.where(F.col("word") == F.lit(END)).select("c").first()
-    times = np.full(pieces.vocab_size(), 0.5)
-    times[seen["piece"]] += seen["times"]
-    usable = [i for i in range(len(times)) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-    # The end mark and all unlisted characters together count as one piece each.
-    end_times, all_times = (ends[0] if ends else 0) + 0.5, times[usable].sum()
-    whole = all_times + end_times + 0.5
-    log_probs = {pieces.id_to_piece(i): math.log(times[i] / whole) for i in usable}
-    unlisted = math.log(0.5 / whole) - math.log(0x110000)
-    lattice = spark.sparkContext.broadcast((log_probs, unlisted, math.log(end_times / whole)))
+    lattice = learn_pieces(counts, pieces, ends[0] if ends else 0)
     base = F.log10((F.col("c") + 0.5) / F.lit(train[0] + 0.5 * (train[1] + 1)))
     scored = common.shared_copy(
         counts.mapInPandas(_score_words(lattice), "word binary, n long, c long, log10 double").select(
             "word", "n", (F.col("c") > 0).cast("int").alias("known"), base.alias("base_each"), F.col("log10").alias("score_each")
         )
     )
-    top = scored.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    tokens = scored.agg(F.sum("n")).first()[0] or 0
+    top = scored.where(F.col("n") * frequent >= tokens).toPandas()
     table = spark.sparkContext.broadcast(
         ([bytes(w) for w in top["word"]], *[top[c].to_numpy() for c in ("known", "base_each", "score_each")])
     )
