@@ -10,7 +10,6 @@ lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,8 @@ DIMENSIONS, BITS = 3, 16
 VECTOR = 1024
 #: Words whose tokens a task remembers at most.
 REMEMBERED = 400_000
-#: Marks at the end of a word, after a Latin letter; vocabularies keep them apart from it.
-MARKS = re.compile(rb"(?<=[a-z\x9f-\xb6\xb8-\xbf])(?<![^\xc3][\x80-\xff])([.,!?;:]+)(?=[ \t\n\x0b\x0c\r]|$)")
+#: Marks at the end of a word; vocabularies keep them apart from its letters.
+MARKS = ".,!?;:"
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -79,13 +78,6 @@ def _curve_places():
     return F.pandas_udf(places, "long")
 
 
-def _units(text: bytes) -> list[bytes]:
-    """Cut a text where the vocabulary does too: at white space and before closing marks."""
-    if b"<|" not in text:  # else it may spell a special token, which has a case
-        text = text.lower()
-    return MARKS.sub(rb" \1", text).split()
-
-
 class Encoder:
     """Token ids of words, each encoded once and remembered."""
 
@@ -98,32 +90,48 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, split: list[list[bytes]]) -> None:
-        new = {word for words in split for word in words if word not in self.known}
+        new = set().union(*split) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = {word for words in split for word in words}
-        # Words of letters alone end in one closing token each, so many can go in one call.
-        plain, other = [], []
+            new = set().union(*split)
+        bare, marked, other = set(), [], []
         for word in new:
             text = word.decode()
-            (plain if text.isalpha() else other).append(text)
-        for low in range(0, len(plain), 500):
-            some = plain[low : low + 500]
+            stem = text.rstrip(MARKS)
+            if not stem.isalpha():
+                other.append(text)
+            elif stem == text:
+                bare.add(text)
+            else:
+                marked.append((word, stem.encode(), text[len(stem) :]))
+        marks = {mark for _, _, mark in marked}
+        self._encode_each(other)
+        self._encode_each([m for m in marks if m.encode() not in self.known])
+        self._encode_letters([w for w in bare | {s.decode() for _, s, _ in marked} if w.encode() not in self.known])
+        for word, stem, mark in marked:
+            self.known[word] = self.known[stem] + self.known[mark.encode()]
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Words of letters alone end in one closing token each, so many can go in one call."""
+        for low in range(0, len(words), 500):
+            some = words[low : low + 500]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(some) and ends[-1] == len(ids):
                 data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                for text, a, b in zip(some, cuts, cuts[1:], strict=False):
-                    self.known[text.encode()] = data[a:b]
+                self.known.update((text.encode(), data[a:b]) for text, a, b in zip(some, cuts, cuts[1:], strict=False))
             else:
-                other += some
-        for low in range(0, len(other), 5000):
-            some = other[low : low + 5000]
-            for text, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
+                self._encode_each(some)
+
+    def _encode_each(self, words: list[str]) -> None:
+        for low in range(0, len(words), 5000):
+            some = words[low : low + 5000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((text.encode(), np.array(f.ids, "<u4").tobytes()) for text, f in zip(some, found, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [_units(text) for text in texts]
+        # A text with "<|" may spell a special token, which has a case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         self.learn(split)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

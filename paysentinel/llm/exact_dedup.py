@@ -71,10 +71,14 @@ def duplicate_groups(
         F.col(id_col).alias("id"), digest(fold_case(F.col(text_col))).alias("digest"), "locator"
     )
     arrivals.write.mode("append").parquet(f"{root}/arrivals")
+    groups = GROUPS.format(id=arrivals.schema["id"].dataType.simpleString())
+    # So that there is something to read where no row ever arrives.
+    empty = spark.createDataFrame([], groups).drop("batch")
+    empty.write.mode("ignore").parquet(f"{root}/groups/batch=-1")
     arrivals = spark.read.schema(arrivals.schema).parquet(f"{root}/arrivals")
     _run_state(spark, arrivals.schema, root, files_per_batch)
     state = (
-        spark.read.schema(GROUPS.format(id=arrivals.schema["id"].dataType.simpleString()))
+        spark.read.schema(groups)
         .parquet(f"{root}/groups")
         .groupBy("digest")
         .agg(F.max_by(F.struct("keep", "group_size"), "batch").alias("last"))
@@ -106,6 +110,9 @@ def _run_state(spark: SparkSession, schema, root: str, files_per_batch: int | No
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Space is taken as it is needed: with many state partitions most are small.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All state partitions on an executor share one limit of native memory.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
     source = session.readStream.schema(schema)
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
@@ -146,9 +153,10 @@ def _clashes(texts: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, read straight from files, without the exact copies."""
-    rows = located(docs)
-    kept = duplicate_groups(rows, id_col, text_col).where("kept").select("locator")
-    return rows.join(kept, "locator", "left_semi").select(docs.columns)
+    rows = docs.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    groups = duplicate_groups(located(docs.select(id_col, text_col)), id_col, text_col)
+    kept = groups.where("kept").select(F.col("locator").alias("_place"))
+    return rows.join(kept, "_place", "left_semi").select(docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _power_tables(n: int) -> np.ndarray:
     return _powers
 
 
-def in_parts(texts: Iterable[bytes | None], part_bytes: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
+def in_parts(texts: Iterable[bytes | None], part_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of whole texts of about ``part_bytes`` each, with the place of the first."""
     part, size, first = [], 0, 0
     for i, text in enumerate(texts):

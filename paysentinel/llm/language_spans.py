@@ -155,7 +155,7 @@ def _label(model, penalty: float):
                 total = share.sum(axis=1)
                 known = (total > 0) & bool(langs)
                 turns = np.flatnonzero(np.diff(labels, prepend=-1).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
-                ends = np.append(turns[1:], len(labels))
+                ends = np.append(turns[1:], len(labels))[: len(turns)]
                 spans = [[] for _ in part]
                 for a, b in zip(turns, ends, strict=True) if langs else ():
                     spans[owner[a]].append((int(a - first[owner[a]]), int(b - a), langs[labels[a]]))
