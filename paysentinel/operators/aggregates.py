@@ -14,18 +14,27 @@ from paysentinel.functions.predicates import COMPARATORS, PredicateError
 
 # Money is summed as a decimal: exact for amounts of up to six decimals and
 # independent of how rows are split across partitions, so means that land on
-# a half cent print the same on every run.
+# a half cent print the same on every run.  A group with an amount that the decimal
+# cannot hold (infinite, very large or finer than that) is summed as doubles.
 MONEY_DECIMAL = "decimal(38,6)"
 
 
+def _fits(c: Column) -> Column:
+    """Whether every amount of a group is null or survives the decimal unchanged."""
+    held = F.coalesce(c.try_cast(MONEY_DECIMAL).cast("double") == c, F.lit(False))
+    return F.bool_and(held | F.isnan(c) | c.isNull())
+
+
 def exact_sum(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(MONEY_DECIMAL)).cast("double")
+    exact = F.sum(c.try_cast(MONEY_DECIMAL)).cast("double")
+    return F.when(F.coalesce(_fits(c), F.lit(False)), exact).otherwise(F.sum(F.nanvl(c, F.lit(None))))
 
 
 def exact_mean(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.try_cast(MONEY_DECIMAL)).cast("double")
+    exact = F.avg(c.try_cast(MONEY_DECIMAL)).cast("double")
+    return F.when(F.coalesce(_fits(c), F.lit(False)), exact).otherwise(F.avg(F.nanvl(c, F.lit(None))))
 
 
 _OPS = {

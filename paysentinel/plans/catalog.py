@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentinel.session import tune
-from paysentinel.sources.payments import normalize_transactions, projected_transactions
+from paysentinel.sources.payments import drop_redelivered, normalize_transactions, projected_transactions
 from paysentinel.sources.tables import read_table
 
 
@@ -34,7 +34,8 @@ def rowwise(spark: SparkSession, base_dir: str, fn, prefilter=None) -> DataFrame
     payments = table(spark, base_dir, "payments")
     if prefilter is not None:
         payments = payments.filter(prefilter)
-    return fn(projected_transactions(payments)).distinct()
+    found = fn(projected_transactions(payments))
+    return drop_redelivered(found) if "txn_id" in found.columns else found.distinct()
 
 
 # DuckDB text of the clean transactions, the common start of the reference SQL

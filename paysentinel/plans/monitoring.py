@@ -60,13 +60,14 @@ def run_hits_from_payments(payments: DataFrame, config: DataFrame, tx: DataFrame
     redelivered copies after matching; the others read the de-duplicated
     transactions ``tx``, materialized once and shared by all of them.
     """
-    from paysentinel.sources.payments import normalize_transactions, projected_transactions
+    from paysentinel.sources.payments import drop_redelivered, normalize_transactions, projected_transactions
 
     if tx is None:
         tx = materialize(normalize_transactions(payments))
     rules = configured_default_rules(config, tx)
     raw = projected_transactions(payments.filter(any_of(*[r.condition for r in rules])))
-    rule_hits = default_rule_hits(raw, config, rules, filter_first=False).select(*RUN_HIT_COLUMNS).distinct()
+    rule_hits = default_rule_hits(raw, config, rules, filter_first=False).select(*RUN_HIT_COLUMNS)
+    rule_hits = drop_redelivered(rule_hits)
     return rule_hits.unionByName(det.standard_detector_hits(tx))
 
 

@@ -34,18 +34,30 @@ def project_transactions(raw: DataFrame, mapping: dict[str, str] | None = None)
     )
 
 
+def drop_redelivered(rows: DataFrame) -> DataFrame:
+    """One of each set of identical rows with a ``txn_id``; rows without one all stay.
+
+    Sources without payment ids can hold the same payment twice for good reason.
+    """
+    columns = rows.columns
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    times = F.when(F.col("txn_id").isNull(), F.col("_n")).otherwise(1)
+    return counted.select(*columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_copy")).drop("_copy")
+
+
 def normalize_transactions(payments: DataFrame) -> DataFrame:
     """One row per distinct ``txn_id`` of the raw payment feed.
 
     Redelivered records repeat a ``txn_id`` with identical values, so keeping
-    any one of them is exact.  Double submissions carry new ids and stay.  The
-    de-duplication is a hash aggregate keyed on the whole row (copies are
-    identical), with map-side combining and no aggregation buffers.
+    any one of them is exact.  Double submissions carry new ids and stay, and so do
+    all rows of a source without ids.  The de-duplication is a hash aggregate keyed on
+    the whole row (copies are identical), with map-side combining.
 
     Row-local work (filters, rules) commutes with this step; see
     :func:`projected_transactions` for applying it after such work instead.
     """
-    return project_transactions(payments).distinct()
+    rows = project_transactions(payments)
+    return drop_redelivered(rows) if "txn_id" in payments.columns else rows
 
 
 def projected_transactions(payments: DataFrame) -> DataFrame:

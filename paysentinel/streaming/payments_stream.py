@@ -90,7 +90,7 @@ def start_hits_sink(hits: DataFrame, sink_dir: str, checkpoint_dir: str, keys: l
     schema = hits.schema
 
     def prepare(df: DataFrame, batch_id: int) -> DataFrame:
-        earlier = read_batches(spark, sink_dir, ddl(schema))
+        earlier = read_batches(spark, sink_dir, ddl(schema), before=batch_id)
         return df.dropDuplicates(keys).join(earlier.select(*keys), keys, "left_anti")
 
     return (

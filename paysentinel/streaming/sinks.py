@@ -21,10 +21,15 @@ def batch_writer(path: str, prepare=None):
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch folders under ``path`` (an empty frame when nothing was written)."""
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The batch folders under ``path`` (an empty frame when nothing was written).
+
+    With ``before``, only those of earlier batches: a batch that is run again must not
+    read the folder that it replaces.
+    """
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch")
+        rows = spark.read.schema(f"{schema}, batch long").parquet(path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
     except Exception as exc:  # no batch folder yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)

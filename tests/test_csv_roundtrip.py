@@ -26,6 +26,6 @@ def test_export_reads_back_through_the_feed_loader(spark, tmp_path):
                  for r in loaded.collect())
     want = sorted((u or "", m or "", a if a is not None else 0.0,
                    str((t if isinstance(t, dt.datetime) else None) and t.replace(microsecond=0)) if isinstance(t, dt.datetime)
-                   else str(dt.datetime(2025, 10, 29, *map(int, t.split(":")))) if t else "None")
+                   else str(dt.datetime(2025, 5, 6, *map(int, t.split(":")))) if t else "None")
                   for _, u, t, m, a in rows)
     assert got == want

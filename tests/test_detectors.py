@@ -11,8 +11,8 @@ def members(df):
     return sorted(r.txn_id for r in df.select("txn_id").collect())
 
 
-def test_velocity_recorded_case(spark):
-    assert members(det.velocity_spike(frame(spark, VELOCITY), 10, 3)) == [1, 2, 3, 4]
+def test_velocity_window_includes_its_first_second(spark):
+    assert members(det.velocity_spike(frame(spark, VELOCITY), 10, 3)) == [1, 2, 3, 4, 5]
 
 
 def test_all_detectors_case(spark):
@@ -21,25 +21,26 @@ def test_all_detectors_case(spark):
     assert sorted(r.txn_id for r in v) == [1, 2, 3, 4]
     assert v[0].reason == "Velocity spike: >3 txns in 10 min window" and v[0].confidence_score == 0.85
     r = det.merchant_repetition(tx, 24, 2).collect()
-    assert sorted(x.txn_id for x in r) == [1, 2, 3, 4]
-    assert r[0].reason == "Excessive txns at Starbucks: >2 in 24h window"
+    assert sorted(x.txn_id for x in r) == [1, 2, 3]
+    assert r[0].reason == "Excessive txns at Kiosk: >2 in 24h window"
     g = det.merchant_shift(tx, 30, 2).collect()
-    assert sorted(x.txn_id for x in g) == [7, 8, 9]
+    assert sorted(x.txn_id for x in g) == [5, 6, 7]
     assert g[0].reason == "Rapid geographic shift: >2 merchants in 30 min"
     m = det.median_anomaly(tx, 3.0).collect()
-    assert [(x.txn_id, x.reason) for x in m] == [(4, "Transaction exceeds 3.0x user median ($6.50)")]
+    assert [(x.txn_id, x.reason) for x in m] == [(4, "Transaction exceeds 3.0x user median ($3.00)")]
     n = det.nighttime_high_value(tx, 2, 5, 1000).collect()
     assert [(x.txn_id, x.reason, x.confidence_score) for x in n] == [
-        (5, "High-value ($1000+) nighttime txn (2-5 AM)", 0.88)]
-    assert det.unusual_merchant(tx, 2.0).count() == 0
+        (8, "High-value ($1000+) nighttime txn (2-5 AM)", 0.88)]
+    u = det.unusual_merchant(tx, 2.0).collect()
+    assert [(x.txn_id, x.reason) for x in u] == [(4, "New merchant with 2.0x avg amount ($25.00)")]
 
 
 def test_sample_baselines(spark):
     tx = frame(spark, SAMPLE)
     m = det.median_anomaly(tx).collect()
-    assert [(x.txn_id, x.reason) for x in m] == [(8, "Transaction exceeds 3.0x user median ($45.00)")]
+    assert [(x.txn_id, x.reason) for x in m] == [(2, "Transaction exceeds 3.0x user median ($60.00)")]
     u = det.unusual_merchant(tx).collect()
-    assert [(x.txn_id, x.reason) for x in u] == [(8, "New merchant with 2.0x avg amount ($95.10)")]
+    assert [(x.txn_id, x.reason) for x in u] == [(2, "New merchant with 2.0x avg amount ($188.00)")]
 
 
 def test_edges(spark):

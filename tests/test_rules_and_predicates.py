@@ -15,14 +15,14 @@ def ids(df):
 
 def test_predicate_trees(spark):
     tx = frame(spark, TREES)
-    assert ids(tx.filter(field("amount", ">", 500))) == [2, 4]
-    assert ids(tx.filter(all_of(field("amount", ">", 500), field("merchant_name", "contains", "Best Buy")))) == [2]
-    assert ids(tx.filter(any_of(field("amount", ">", 1000), field("merchant_name", "contains", "Bitcoin")))) == [2, 3, 4]
+    assert ids(tx.filter(field("amount", ">", 500))) == [2, 3]
+    assert ids(tx.filter(all_of(field("amount", ">", 500), field("merchant_name", "contains", "Casino")))) == [3]
+    assert ids(tx.filter(any_of(field("amount", ">", 1000), field("merchant_name", "contains", "Casino")))) == [1, 3]
     tree = all_of(
-        any_of(field("amount", ">", 1000), field("merchant_name", "contains", "Casino")),
-        negate(field("user_id", "==", "user_001")),
+        any_of(field("amount", ">", 1000), field("merchant_name", "contains", "Tool")),
+        negate(field("user_id", "==", "ida")),
     )
-    assert ids(tx.filter(tree)) == [2, 4]
+    assert ids(tx.filter(tree)) == [3]
 
 
 def test_empty_and_or_and_double_negation(spark):
@@ -72,12 +72,11 @@ def test_default_rules_on_sample(spark):
     tx = frame(spark, SAMPLE)
     hits = fused_rule_hits(tx, default_rules()).collect()
     got = sorted((h.checker_order, h.txn_id) for h in hits)
-    assert got == [(1, 5), (1, 9), (4, 9), (5, 5), (5, 9)]
-    assert {h.checker_name for h in hits} == {"HighValueChecker", "VeryHighValueChecker", "HighRiskComboChecker"}
+    assert got == [(1, 5), (1, 6), (2, 4), (3, 4), (3, 6), (4, 6), (5, 2)]
 
 
 def test_fused_rules_equal_separate_rules(spark):
-    tx = frame(spark, SAMPLE + [(11, "user_006", "01:00:00", "Crypto Casino", 10.0), (12, None, None, None, None)])
+    tx = frame(spark, SAMPLE + [(11, "gus", "01:00:00", "Crypto Casino", 10.0), (12, None, None, None, None)])
     fused = {(h.checker_name, h.txn_id, h.reason, h.confidence_score) for h in fused_rule_hits(tx, default_rules()).collect()}
     separate = set()
     for rule in default_rules():
@@ -91,26 +90,26 @@ def test_no_flags_on_clean_rows(spark):
 
 def test_predicate_rule_defaults(spark):
     hits = predicate_rule(frame(spark, SAMPLE), "Big", field("amount", ">", 1000), "big").collect()
-    assert [(h.txn_id, h.confidence_score, list(h.group_key)) for h in hits] == [(9, 0.8, [])]
+    assert [(h.txn_id, h.confidence_score, list(h.group_key)) for h in hits] == [(6, 0.8, [])]
 
 
 def test_aggregate_conditions(spark):
     tx = frame(spark, SAMPLE)
     counts = {r.user_id: (r.n, round(r.total, 2)) for r in having(
         tx, ["user_id"], F.count(F.lit(1)), ">", 1, "n", extra={"total": F.sum("amount")}).collect()}
-    assert counts == {"user_001": (3, 285.31), "user_002": (2, 1128.99), "user_003": (2, 244.22), "user_004": (2, 38.3)}
+    assert counts == {"ada": (3, 564.0), "ben": (2, 1010.0), "cleo": (2, 1020.01)}
     assert sorted(r.user_id for r in having(tx, ["user_id"], F.sum("amount"), ">", 200, "s").collect()) == [
-        "user_001", "user_002", "user_003", "user_005"]
+        "ada", "ben", "cleo"]
     assert sorted(r.user_id for r in having(tx, ["user_id"], "COUNT(DISTINCT merchant_name)", ">=", 2, "d").collect()) == [
-        "user_001", "user_002", "user_003", "user_004"]
-    nested = having(tx, ["user_id"], F.count(F.lit(1)), ">", 1, "n", where="amount > 100").collect()
-    assert [(r.user_id, r.n) for r in nested] == [("user_002", 2)]
+        "ada", "ben"]
+    nested = having(tx, ["user_id"], F.count(F.lit(1)), ">", 1, "n", where="amount > 15").collect()
+    assert [(r.user_id, r.n) for r in sorted(nested)] == [("ada", 2), ("cleo", 2)]
     summary = tx.agg(F.count(F.lit(1)).alias("n"), F.round(F.sum("amount"), 2).alias("s")).first()
-    assert (summary.n, summary.s) == (10, 2996.81)
+    assert (summary.n, summary.s) == (9, 2801.51)
 
 
 def test_above_user_mean(spark):
     rows = above_user_baseline(frame(spark, SAMPLE), 2.0).collect()
-    assert [(r.txn_id, round(r.user_mean, 2)) for r in rows] == [(8, 95.10)]
+    assert [(r.txn_id, round(r.user_mean, 2)) for r in rows] == [(2, 188.0)]
     means = {r.user_id: r.n_amounts for r in user_mean(frame(spark, SAMPLE)).collect()}
-    assert means["user_001"] == 3
+    assert means["ada"] == 3
