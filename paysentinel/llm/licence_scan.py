@@ -47,28 +47,30 @@ NOTICES = {
 }
 NONE = "none"
 FAMILIES = [*NOTICES, NONE]
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 #: Ordinary paragraphs to learn from at most.
 SAMPLE = 3000
+#: What stands between words: ASCII marks and white space, and the common marks beyond ASCII.
+MARKS = r"[\x00-/:-@\[-`{-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]+"
 
 
 def terms(text: Column) -> Column:
-    """The words of a text in lower case, with hyphens kept and other marks dropped."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s-]+|-(?!\p{L})", " ")
-    return common.words(plain)
+    """The hashed words of a text, in lower case and without marks."""
+    return F.transform(F.array_remove(F.split(F.lower(text), MARKS), ""), lambda word: F.hash(word))
 
 
-def pairs(words: Column) -> Column:
-    """Each two neighbouring words; a single word stands alone."""
-    return F.when(F.size(words) < 2, words).otherwise(
-        F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+def pairs(terms: Column) -> Column:
+    """The hashes of each two neighbouring words; a single word stands alone."""
+    many = F.size(terms) - 1
+    return F.when(many < 1, terms).otherwise(
+        F.zip_with(F.slice(terms, 1, F.greatest(many, F.lit(0))), F.slice(terms, 2, F.greatest(many, F.lit(0))), lambda a, b: F.hash(a, b))
     )
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the hashed words and word pairs of the column ``paragraph``."""
+def with_features(rows: DataFrame, vocabulary: list[int]) -> DataFrame:
+    """Add ``pairs`` and ``features``, which of the vocabulary's words and pairs the column ``paragraph`` has."""
     rows = rows.withColumn("terms", terms(F.col("paragraph"))).withColumn("pairs", pairs(F.col("terms")))
-    rows = rows.withColumn("grams", F.concat("terms", "pairs"))
+    rows = rows.withColumn("grams", F.filter(F.concat("terms", "pairs"), lambda gram: gram.isin(vocabulary)))
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
 
 
@@ -78,27 +80,35 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("paragraph").rlike(common.WORD))
 
 
+def _notices(spark: SparkSession) -> DataFrame:
+    rows = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("text")) for family in NOTICES for text in NOTICES[family]]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def templates(spark: SparkSession) -> list[tuple[str, list[int], list[int]]]:
+    """Each standard notice's family, hashed words and hashed word pairs."""
+    rows = _notices(spark).select("family", terms(F.col("text")).alias("terms"))
+    return [tuple(row) for row in rows.select("family", "terms", F.array_distinct(pairs(F.col("terms")))).collect()]
+
+
 def _examples(spark: SparkSession) -> DataFrame:
     """The notices whole, and without their first or last words."""
-    rows = [F.struct(F.lit(family).alias("family"), F.lit(text).alias("text")) for family in NOTICES for text in NOTICES[family]]
     words = F.split("text", " ")
     short = F.size(words) - F.greatest(F.lit(1), F.floor(F.size(words) / 5).cast("int"))
     forms = F.array("text", F.array_join(F.slice(words, 1, short), " "), F.array_join(F.slice(words, -short, short), " "))
-    notices = spark.range(1).select(F.inline(F.array(*rows)))
-    return notices.select("family", F.explode(forms).alias("paragraph"), F.lit(20.0).alias("weight"))
+    return _notices(spark).select("family", F.explode(forms).alias("paragraph"), F.lit(20.0).alias("weight"))
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE):
+def fit(docs: DataFrame, vocabulary: list[int], text_col: str = "text", sample: int = SAMPLE):
     """Fit the classifier; ordinary paragraphs come from a sample of ``docs`` drawn by hash."""
     ordinary = (
-        paragraphs(docs.withColumn("_id", F.lit(0)), "_id", text_col)
-        .where(~F.lower("paragraph").rlike("licen[cs]|copyright|rights reserved|free software|redistribut"))
-        .select(F.substring("paragraph", 1, 1000).alias("paragraph"))
-        .orderBy(F.xxhash64("paragraph"), "paragraph")
+        paragraphs(docs.withColumn("_place", F.xxhash64(text_col)), "_place", text_col)
+        .orderBy(F.xxhash64("id", "at"))
         .limit(sample)
+        .where(~F.lower("paragraph").rlike("licen[cs]|copyright|rights reserved|free software|redistribut"))
         .select(F.lit(NONE).alias("family"), "paragraph", F.lit(1.0).alias("weight"))
     )
-    examples = with_features(_examples(docs.sparkSession).union(ordinary))
+    examples = with_features(_examples(docs.sparkSession).union(ordinary), vocabulary)
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     rows = common.shared_copy(examples.select("features", "weight", label.cast("double").alias("label")))
     return LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=40).fit(rows)
@@ -111,24 +121,29 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has, or of its own that the notice has.  Below ``alike`` the family is ``unknown``.
     Texts without a notice, null and empty ones among them, have no row.
     """
-    model = fit(docs, text_col)
-    rows = with_features(paragraphs(docs, id_col, text_col))
-    scored = model.transform(rows).select(
-        "id", "at", "pairs", vector_to_array("probability").alias("p"), F.col("prediction").cast("int").alias("k")
+    known = templates(docs.sparkSession)
+    vocabulary = sorted({gram for _, words, both in known for gram in [*words, *both]})
+    model = fit(docs, vocabulary, text_col)
+    rows = with_features(paragraphs(docs, id_col, text_col), vocabulary)
+    scored = model.transform(rows).select("id", "at", "pairs", vector_to_array("probability").alias("p"))
+    likeliest = F.array_position("p", F.array_max("p")).cast("int")
+    # A generator rather than a filter, which Spark would move down and so compute the features twice.
+    notice = F.array(F.struct("at", "pairs", "p", likeliest.alias("k")))
+    found = scored.select("id", F.inline(F.filter(notice, lambda s: s["k"] <= len(NOTICES))))
+    found = found.withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("k")))
+    by_family = F.create_map(
+        *[x for family in NOTICES for x in (F.lit(family), F.array(*[F.lit(both) for name, _, both in known if name == family]))]
     )
-    found = scored.where(F.col("k") < len(NOTICES)).withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("k") + 1))
-    notices = {family: F.array(*[F.array_distinct(pairs(terms(F.lit(t)))) for t in NOTICES[family]]) for family in NOTICES}
-    known = F.create_map(*[x for family, listed in notices.items() for x in (F.lit(family), listed)])
     own = F.array_distinct("pairs")
-    share = lambda notice: F.size(F.array_intersect(own, notice)) / F.least(F.size(own), F.size(notice))
-    found = found.withColumn("similarity", F.array_max(F.transform(F.element_at(known, F.col("family")), share)))
+    share = lambda notice: F.size(F.array_intersect(own, notice)) / F.greatest(F.lit(1), F.least(F.size(own), F.size(notice)))
+    found = found.withColumn("similarity", F.array_max(F.transform(F.element_at(by_family, F.col("family")), share)))
     unsure = F.col("similarity") < alike
     # An unlike paragraph is licence-like only if it is far from all ordinary ones.
     found = found.where(~unsure | (F.element_at("p", len(FAMILIES)) < 0.02))
     return found.select(
         F.col("id").alias(id_col), "at",
         F.when(unsure, F.lit("unknown")).otherwise(F.col("family")).alias("family"),
-        F.element_at("p", F.col("k") + 1).alias("probability"), "similarity",
+        F.element_at("p", F.col("k")).alias("probability"), "similarity",
     )
 
 
