@@ -99,14 +99,20 @@ def user_mean(tx: DataFrame) -> DataFrame:
 
 
 def user_median(tx: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Exact median (mean of the two middle values for an even count)."""
+    """Exact median (mean of the two middle values for an even count).
+
+    Equal amounts of an account are counted first, spread by amount, so that a
+    heavy account's rows never meet in one task.
+    """
     return (
         tx.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", "amount")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("user_id")
         .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.median("amount").alias("median_amount"),
-            F.count("amount").alias("n_amounts"),
+            F.sum("_n").alias("_rows"),
+            F.percentile("amount", F.lit(0.5), F.col("_n")).alias("median_amount"),
+            F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_amounts"),
         )
         .filter(F.col("_rows") >= min_rows)
         .select("user_id", "median_amount", "n_amounts")

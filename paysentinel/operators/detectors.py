@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paysentinel.functions.text import money_text, number_as_written
 from paysentinel.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_of_day
-from paysentinel.operators.aggregates import one_off_rows, user_mean
+from paysentinel.operators.aggregates import one_off_rows, user_mean, user_median
 from paysentinel.operators.hits import as_hits
 from paysentinel.operators.joins import expand_to_history
 from paysentinel.operators.windows import keys_exceeding_count, keys_exceeding_distinct
@@ -97,13 +97,7 @@ def median_anomaly(
     confidence: float = MEDIAN_ANOMALY[1],
 ) -> DataFrame:
     """Rows above ``multiplier`` x the account's exact median (accounts with 2+ rows)."""
-    stats = (
-        tx.filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.median("amount").alias("_median"))
-        .filter(F.col("_rows") >= 2)
-        .select("user_id", "_median")
-    )
+    stats = user_median(tx).select("user_id", F.col("median_amount").alias("_median"))
     rows = tx.join(stats, "user_id", "inner").filter(
         F.col("amount") > F.lit(float(multiplier)) * F.col("_median")
     )
@@ -194,7 +188,6 @@ def standard_detector_hits(tx: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     from paysentinel.functions.timecols import MICROS_PER_MINUTE as MIN
-    from paysentinel.operators.aggregates import exact_mean
     from paysentinel.operators.hits import union_hits, with_order
     from paysentinel.operators.windows import trailing_distinct, with_time_buckets
 
@@ -236,18 +229,15 @@ def standard_detector_hits(tx: DataFrame) -> DataFrame:
         *TXN_COLUMNS,
     )
 
-    stats = (
-        tx.filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.median("amount").alias("_median"), exact_mean("amount").alias("_mean"))
-    )
-    median_rows = tx.join(stats.filter(F.col("_rows") >= 2), "user_id").filter(F.col("amount") > F.lit(3.0) * F.col("_median"))
+    medians = user_median(tx).select("user_id", F.col("median_amount").alias("_median"))
+    means = user_mean(tx).select("user_id", F.col("mean_amount").alias("_mean"))
+    median_rows = tx.join(medians, "user_id").filter(F.col("amount") > F.lit(3.0) * F.col("_median"))
     median_hits = as_hits(
         median_rows, MEDIAN_ANOMALY[0], F.array("user_id"),
         F.concat(F.lit("Transaction exceeds 3.0x user median ($"), money_text("_median"), F.lit(")")),
         MEDIAN_ANOMALY[1], checker_order=9,
     )
-    unusual_rows = one_off_rows(tx).join(stats, "user_id").filter(F.col("amount") > F.lit(2.0) * F.col("_mean"))
+    unusual_rows = one_off_rows(tx).join(means, "user_id").filter(F.col("amount") > F.lit(2.0) * F.col("_mean"))
     unusual_hits = as_hits(
         unusual_rows, UNUSUAL_MERCHANT[0], F.array("user_id"),
         F.concat(F.lit("New merchant with 2.0x avg amount ($"), money_text("_mean"), F.lit(")")),

@@ -9,7 +9,9 @@ reason instead of silently matching nothing.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field as dc_field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,30 @@ def _is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
+def _reads_as(value, kind: T.DataType) -> bool:
+    """Whether a predicate's value can be compared with a column of this type."""
+    try:
+        if isinstance(kind, T.NumericType):
+            return not isinstance(value, bool) and float(value) is not None
+        if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+            return datetime.fromisoformat(value) is not None
+    except (TypeError, ValueError):
+        return False
+    return isinstance(value, str)
+
+
+def value_problems(node: dict, schema: T.StructType) -> Iterator[str]:
+    """Leaves of a well-formed predicate tree whose value does not suit their column."""
+    if "field" in node:
+        if node["op"] != "contains" and not _reads_as(node["value"], schema[node["field"]].dataType):
+            yield f"value {node['value']!r} does not suit {node['field']}"
+    elif "not" in node:
+        yield from value_problems(node["not"], schema)
+    else:
+        for child in node.get("and", node.get("or")):
+            yield from value_problems(child, schema)
+
+
 def validate(spec: CheckerSpec, probe: DataFrame) -> CheckerSpec:
     """Fill ``spec.problems``; compile the condition of row checkers."""
     kind = spec.kind
@@ -67,6 +93,7 @@ def validate(spec: CheckerSpec, probe: DataFrame) -> CheckerSpec:
         try:
             spec.condition = from_spec(spec.params)
             probe.filter(spec.condition).schema
+            spec.problems.extend(value_problems(spec.params, probe.schema))
         except PredicateError as exc:
             spec.problems.append(str(exc))
         except Exception as exc:  # analysis errors, e.g. a type mismatch
@@ -86,9 +113,12 @@ def validate(spec: CheckerSpec, probe: DataFrame) -> CheckerSpec:
         if spec.reason is None:
             spec.problems.append("sql_condition checkers need a fixed reason")
     elif kind in DETECTOR_PARAMS:
-        for key, value in spec.params.items():
-            if key in DETECTOR_PARAMS[kind] and not _is_number(value):
-                spec.problems.append(f"parameter {key} must be a number")
+        names = DETECTOR_PARAMS[kind]
+        spec.problems += [f"parameter {key} is missing" for key in names if key not in spec.params]
+        spec.problems += [f"unknown parameter {key}" for key in spec.params if key not in names]
+        spec.problems += [
+            f"parameter {key} must be a number" for key in names if key in spec.params and not _is_number(spec.params[key])
+        ]
     elif kind in MODEL_KINDS:
         pass
     else:

@@ -7,6 +7,8 @@ de-duplication is shared by all of them (Spark reuses the identical exchange).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from paysentinel.plans.config import (
     rejected_rows,
 )
 from paysentinel.schema import RUN_HIT_COLUMNS
-from paysentinel.session import materialize
+from paysentinel.session import materialize, new_scratch_path
 
 
 def configured_default_rules(config: DataFrame, probe: DataFrame) -> list[Rule]:
@@ -120,8 +122,12 @@ def run_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def configured_checker_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of the enabled checkers; rejected configuration rows are stored with their problem."""
     tx = materialize(transactions(spark, base_dir))
-    hits, _ = configured_checker_hits(tx, table(spark, base_dir, "checker_config"))
+    hits, rejected = configured_checker_hits(tx, table(spark, base_dir, "checker_config"))
+    out = new_scratch_path(spark, "rejected-checkers")
+    rejected.write.parquet(out)
+    logging.getLogger(__name__).info("rejected checkers are in %s", out)
     return hits
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentinel.functions.timecols import MICROS_PER_MINUTE
+from paysentinel.operators.aggregates import user_median
 from paysentinel.operators.windows import trailing_distinct, with_time_buckets
 from paysentinel.plans.catalog import table, transactions
 from paysentinel.plans.monitoring import run_hits_from_payments
@@ -117,13 +118,7 @@ def flag_budget_calibration(tx: DataFrame, budget_share: float = 0.01, grid=CALI
     small histogram gives every candidate's hits in one pass.
     """
     n = len(grid)
-    stats = (
-        tx.filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.median("amount").alias("_median"))
-        .filter(F.col("_rows") >= 2)
-        .select("user_id", "_median")
-    )
+    stats = user_median(tx).select("user_id", F.col("median_amount").alias("_median"))
     rows = tx.join(stats, "user_id").filter(F.col("amount").isNotNull() & F.col("_median").isNotNull())
     cands = F.array(*[F.lit(float(m)) for m in grid])
     hit_count = F.size(F.filter(cands, lambda m: F.col("amount") > m * F.col("_median")))

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from paysentinel.sources.csv_export import read_back_fields, write_csv
+from paysentinel.sources.csv_export import as_feed_lines, read_back_fields, write_csv
 from paysentinel.sources.csv_ingest import read_payment_csv
 from tests.fixtures import frame
 
@@ -29,3 +29,19 @@ def test_export_reads_back_through_the_feed_loader(spark, tmp_path):
                    else str(dt.datetime(2025, 5, 6, *map(int, t.split(":")))) if t else "None")
                   for _, u, t, m, a in rows)
     assert got == want
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_in_order(spark, tmp_path):
+    texts = [f"line {i}" + "x" * (i % 50) for i in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(texts) + "\n")
+    (tmp_path / "b.csv").write_text("one\n\ntwo")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines = as_feed_lines(spark, str(tmp_path))
+        found = {(r["file_name"][-5:], r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {("a.csv", i + 1): text for i, text in enumerate(texts)} | {
+        ("b.csv", 1): "one", ("b.csv", 2): "", ("b.csv", 3): "two"
+    }

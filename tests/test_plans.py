@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale."""
 
+import re
+
 from paysentinel.operators.rules import default_rules, fused_rule_hits
 from paysentinel.operators.windows import rolling_count
 from tests.fixtures import SAMPLE, frame
@@ -25,3 +27,12 @@ def test_rules_filter_reaches_the_scan(spark, tmp_path):
     frame(spark, SAMPLE).write.parquet(path)
     plan = plan_text(fused_rule_hits(spark.read.parquet(path), default_rules()))
     assert "PushedFilters: [Or(" in plan
+
+
+def test_medians_count_equal_amounts_before_an_account_meets(spark):
+    from paysentinel.operators.aggregates import user_median
+
+    tx = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", 9.0), ("a", None), ("b", 3.0)], "user_id string, amount double")
+    assert [tuple(r) for r in user_median(tx).collect()] == [("a", 2.5, 4)]
+    plan = user_median(tx)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+, amount#\d+|hashpartitioning\(user_id#\d+, knownfloatingpointnormalized", plan)
