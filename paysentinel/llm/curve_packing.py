@@ -24,8 +24,8 @@ from paysentinel.session import new_scratch_path
 
 DIMENSIONS, BITS = 3, 16
 VECTOR = 1024
-#: Words whose tokens a task remembers at most.
-REMEMBERED = 400_000
+#: Words whose tokens a worker remembers at most.
+REMEMBERED = 250_000
 #: Marks at the end of a word; vocabularies keep them apart from its letters.
 MARKS = ".,!?;:"
 
@@ -136,11 +136,15 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def _tokens(tokenizer_json, end_id: int):
+def _tokens(vocabulary, end_id: int):
     """Turn ordered documents into token ids; each task numbers its own tokens from 0."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_json.value)
+        # Python workers keep broadcast values between tasks, and so the words encoded before.
+        shared = vocabulary.value
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["json"])
+        encoder = shared["encoder"]
         end = np.array([end_id], "<u4").tobytes()
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -210,7 +214,7 @@ def pack(
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+        vocabulary = spark.sparkContext.broadcast({"json": file.read()})
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = dict(texts.dtypes)["id"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
