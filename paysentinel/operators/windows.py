@@ -17,7 +17,7 @@ intervals and a running sum (see :func:`trailing_distinct`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentinel.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros
@@ -173,3 +173,35 @@ def keys_exceeding_distinct(
     slim = _not_null(tx.select(*keys, value, "timestamp"), keys)
     counted = trailing_distinct(slim, keys, value, window_us, "_distinct")
     return counted.filter(F.col("_distinct") > int(threshold)).select(*keys).distinct()
+
+
+def before_each(
+    rows: DataFrame, keys: list[str], sums: dict[str, Column] | None = None, maxima: dict[str, Column] | None = None
+) -> DataFrame:
+    """Add sums and maxima over all rows of the same keys with a strictly smaller timestamp.
+
+    Sums are 0 and maxima null where there is no such row, or a key is null.  Windows run within one day of
+    a key; earlier days come in as one total a day, so a busy account is the work of many tasks.
+    Rows with a null timestamp have nothing before them.
+    """
+    measures = {name: (F.sum, col) for name, col in (sums or {}).items()}
+    measures |= {name: (F.max, col) for name, col in (maxima or {}).items()}
+    dated = rows.withColumn("_at", epoch_micros("timestamp")).withColumn("_day", F.to_date("timestamp"))
+    same_day = Window.partitionBy(*keys, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        _not_null(dated, [*keys, "_day"])
+        .groupBy(*keys, "_day")
+        .agg(*[fold(col).alias(f"_all_{name}") for name, (fold, col) in measures.items()])
+        .select(*keys, "_day", *[fold(f"_all_{name}").over(earlier_days).alias(f"_days_{name}") for name, (fold, _) in measures.items()])
+    )
+    joined = dated.select("*", *[fold(col).over(same_day).alias(f"_today_{name}") for name, (fold, col) in measures.items()])
+    joined = joined.join(totals.withColumn("_known", F.lit(True)), [*keys, "_day"], "left")
+
+    def both(name: str, fold) -> Column:
+        days, today = F.col(f"_days_{name}"), F.when(F.col("_known"), F.col(f"_today_{name}"))
+        if fold is F.max:
+            return F.greatest(days, today).alias(name)
+        return (F.coalesce(days, F.lit(0)) + F.coalesce(today, F.lit(0))).alias(name)
+
+    return joined.select(*rows.columns, *[both(name, fold) for name, (fold, _) in measures.items()])

@@ -8,6 +8,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from paysentinel.functions.text import money_text
 from paysentinel.operators.hits import as_hits
@@ -43,15 +44,17 @@ def run_custom_checker(
     return as_hits(rows, name, key, reason, conf)
 
 
-def structuring_checker(tx: DataFrame, history: DataFrame | None = None, limit: float = 1000.0,
-                        band: float = 0.1, min_count: int = 3) -> DataFrame:
-    """Example user checker: several payments just under a reporting limit on one day.
+def structuring_checker(tx: DataFrame, history: DataFrame | None = None, limit: float = 200.0,
+                        margin: float = 50.0, min_count: int = 3) -> DataFrame:
+    """Example user checker: several payments of an account just under a limit on one day.
 
+    An amount is near the limit from above ``limit - margin`` up to the limit itself.
     ``history`` (earlier payments of the same shape) is added to the counts
     when given.
     """
-    near = (F.col("amount") >= F.lit(limit * (1 - band))) & (F.col("amount") < F.lit(limit))
-    cand = tx.filter(near & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    near = (F.col("amount") > F.lit(float(limit - margin))) & (F.col("amount") <= F.lit(float(limit)))
+    near = near & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    cand = tx.filter(near)
     pool = cand if history is None else cand.unionByName(history.filter(near).select(*TXN_COLUMNS))
     per_day = pool.groupBy("user_id", F.to_date("timestamp").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     hit_days = per_day.filter(F.col("_n") >= min_count)
@@ -59,16 +62,23 @@ def structuring_checker(tx: DataFrame, history: DataFrame | None = None, limit:
     return rows.select(
         *TXN_COLUMNS,
         F.array("user_id", F.col("_day").cast("string")).alias("group_key"),
-        F.concat(F.col("_n").cast("string"), F.lit(f" payments just under ${limit:.0f} on one day")).alias("reason"),
-        F.lit(0.6).alias("confidence_score"),
+        F.format_string(f"Structuring: %d payments just under ${limit:g} in one day", "_n").alias("reason"),
+        F.lit(0.8).alias("confidence_score"),
     )
 
 
+def structuring_hits(tx: DataFrame, **settings) -> DataFrame:
+    """The structuring checker as a function from transactions to hits."""
+    return run_custom_checker(tx, structuring_checker, "StructuringChecker", settings)
+
+
+def structuring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with three or more payments of 150 to 200 on one day."""
+    return structuring_hits(transactions(spark, base_dir), limit=200.0, margin=50.0, min_count=3)
+
+
 def custom_checker_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_custom_checker(
-        transactions(spark, base_dir), structuring_checker, "StructuringChecker",
-        {"limit": 500.0, "band": 0.2, "min_count": 2},
-    )
+    return structuring_hits(transactions(spark, base_dir), limit=500.0, margin=100.0, min_count=2)
 
 
 # ----------------------------------------------------- custom window checker
@@ -178,3 +188,36 @@ def model_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_groups(
         tx, [F.col("user_id"), F.to_date("timestamp")], zscore_model(), "ZScoreModel", min_group_rows=5
     )
+
+
+def score_payments(tx: DataFrame, model: Callable[[WindowSpec], Column]) -> DataFrame:
+    """The payments of each account and day with the ``score`` that ``model`` gives them.
+
+    ``model`` receives the group of payments as a window and returns a Column over it, null for
+    no score, so that scoring stays in Spark's own operators.  For models that need
+    a pandas frame see :func:`score_groups`.
+    """
+    known = tx.dropna(subset=["user_id", "timestamp"]).filter(F.col("amount").isNotNull())
+    group = Window.partitionBy("user_id", F.to_date("timestamp"))
+    return known.select(*TXN_COLUMNS, model(group).alias("score")).filter(F.col("score").isNotNull())
+
+
+def amount_zscore(group: WindowSpec) -> Column:
+    """How many sample standard deviations each amount lies above the group's mean."""
+    amount = F.col("amount")
+    low, high = F.min(amount).over(group), F.max(amount).over(group)
+    usable = (low < high) & (low > F.lit(float("-inf"))) & (high < F.lit(float("inf")))
+    return F.when(usable, (amount - F.avg(amount).over(group)) / F.stddev_samp(amount).over(group))
+
+
+def amount_zscore_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments whose amount stands out from the account's day."""
+    rows = score_payments(transactions(spark, base_dir), amount_zscore).filter(F.col("score") > 2)
+    return rows.select(
+        F.lit("AmountZScoreModel").alias("checker_name"),
+        F.array("user_id", F.to_date("timestamp").cast("string")).alias("group_key"),
+        F.lit("Amount stands out from the day").alias("reason"),
+        F.lit(0.7).alias("confidence_score"),
+        "score",
+        *TXN_COLUMNS,
+    )

@@ -30,7 +30,7 @@ def test_structuring_checker_matches_pandas(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     got = scoring.custom_checker_job(spark, base).toPandas()
     tx = transactions(spark, base).toPandas()
-    near = tx[(tx.amount >= 400) & (tx.amount < 500) & tx.user_id.notna() & tx.timestamp.notna()]
+    near = tx[(tx.amount > 400) & (tx.amount <= 500) & tx.user_id.notna() & tx.timestamp.notna()]
     counts = near.groupby([near.user_id, near.timestamp.dt.date]).txn_id.transform("count")
     assert set(got.txn_id) == set(near.txn_id[counts >= 2])
 
