@@ -228,6 +228,23 @@ def test_licences_are_named(spark):
     assert found == {(30, 1, "mit"), (31, 0, "unknown")}
 
 
+def test_licences_that_differ_in_one_word_are_told_apart(spark):
+    # Notices made up for this test.
+    gnu = "This work is licensed under the GNU{} General Public License, version 3."
+    terms = "Copyright 2020 Jane Doe. This program is free software; you may use it under the terms of the GNU{} General Public License."
+    notices = {
+        gnu.format(""): "gpl", gnu.format(" Affero"): "agpl", gnu.format(" Lesser"): "lgpl",
+        terms.format(""): "gpl", terms.format(" Affero"): "agpl", terms.format(" Lesser"): "lgpl",
+        "Licensed under the Eclipse Public License, version 2.0.": "epl", "Licensed under the ISC License.": "isc",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC0 1.0.": "cc0",
+        "Licensed under the Artistic License, Version 2.0.": "unknown",
+        f"{prose(40, 300)} Released under the MIT License. {prose(41, 300)}": "mit",
+    }
+    frame = spark.createDataFrame(list(enumerate([*notices, *map(prose, range(30))])), "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in licence_scan.licence_notices(frame).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_crc_folds(spark):
     from paysentinel.llm.common import hash_fold
 
