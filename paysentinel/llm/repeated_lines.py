@@ -1,10 +1,8 @@
 """Removing passages of lines that repeat earlier ones, within and across documents.
 
-Winnowing over line hashes finds them: a unit is the shortest run of lines with at least
-``UNIT`` words, and of the units that begin within ``WINDOW`` words the one with the smallest
-hash is a fingerprint.  Two passages of 50 words or more that have the same lines thus
-always share a fingerprint.  Each fingerprint is matched with one earlier place, the match
-is extended line by line both ways, and the later of the two runs is removed.
+A unit is the shortest run of lines with at least ``UNIT`` words that begins, or that ends,
+at a line.  The units within a passage of that many words cover all its lines, so a line is
+part of a repeated passage exactly if one of its units has an earlier copy anywhere.
 """
 
 from __future__ import annotations
@@ -14,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paysentinel.llm import common
 
-UNIT, WINDOW = 30, 20
+#: Words from which on a passage counts as repeated.
+UNIT = 50
 
 
 def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,17 +27,23 @@ def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """The fingerprints: ``id, p`` (the line where the unit begins) and ``unit``, the hash of its lines."""
+def units(lines: DataFrame) -> DataFrame:
+    """The units: ``id, p`` (the line where one begins), ``lines`` (their numbers among all lines) and ``unit``, their hash."""
     in_order = Window.partitionBy("id").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    by_word = Window.partitionBy("id").orderBy("before")
-    unit, window = by_word.rangeBetween(0, UNIT - 1), by_word.rangeBetween(0, WINDOW - 1)
     placed = lines.withColumn("before", F.coalesce(F.sum("n_words").over(in_order), F.lit(0)))
-    units = placed.withColumn(
-        "unit", F.when(F.sum("n_words").over(unit) >= UNIT, F.xxhash64(F.collect_list("hash").over(unit)))
+    placed = placed.withColumn("after", F.col("before") + F.col("n_words"))
+    begun = Window.partitionBy("id").orderBy("before").rangeBetween(0, UNIT - 1)
+    ended = Window.partitionBy("id").orderBy("after").rangeBetween(1 - UNIT, 0)
+    run = lambda window: F.when(
+        F.sum("n_words").over(window) >= UNIT,
+        F.struct(
+            F.min("p").over(window).alias("p"),
+            F.collect_list("at").over(window).alias("lines"),
+            F.xxhash64(F.collect_list("hash").over(window)).alias("unit"),
+        ),
     )
-    smallest = F.min(F.when(F.col("unit").isNotNull(), F.struct("unit", "p"))).over(window)
-    return units.select("id", smallest.alias("s")).where("s is not null").select("id", "s.p", "s.unit").distinct()
+    both = placed.select("id", run(begun).alias("begun"), run(ended).alias("ended"))
+    return both.select("id", F.inline(F.array_compact(F.array_distinct(F.array("begun", "ended")))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,30 +52,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Documents count as earlier by smaller id.  White space around lines and lines without
     words do not matter.
     """
-    lines = common.shared_copy(hashed_lines(docs, id_col, text_col))
-    marks = common.shared_copy(fingerprints(lines))
-    # Within a document the place before is the one to compare with, so a line repeated
-    # many times gives one long match; the first place in a document goes by the first of all.
-    last = F.lag("p").over(Window.partitionBy("id", "unit").orderBy("p"))
-    marks = marks.withColumn("last", last)
-    origin = marks.groupBy("unit").agg(F.min(F.struct("id", "p")).alias("origin"))
-    inside = marks.where("last is not null").select("id", "p", F.col("id").alias("source"), (F.col("p") - F.col("last")).alias("shift"))
-    across = (
-        marks.where("last is null").join(origin, "unit").where("origin.id != id")
-        .select("id", "p", F.col("origin.id").alias("source"), (F.col("p") - F.col("origin.p")).alias("shift"))
-    )
-    pairs = inside.union(across).groupBy("id", "source", "shift").agg(F.collect_set("p").alias("marks"))
-    there = lines.select(F.col("id").alias("source"), F.col("p").alias("there"), "hash")
-    same = (
-        lines.join(pairs, "id")
-        .withColumn("there", F.col("p") - F.col("shift"))
-        .join(there, ["source", "there", "hash"])
-        .select("id", "source", "shift", "p", "at", F.array_contains("marks", F.col("p")).alias("marked"))
-    )
-    run = Window.partitionBy("id", "source", "shift")
-    runs = same.withColumn("run", F.col("p") - F.row_number().over(run.orderBy("p")))
-    held = F.max("marked").over(Window.partitionBy("id", "source", "shift", "run"))
-    return runs.withColumn("held", held).where("held").select(F.col("id").alias(id_col), "at").distinct()
+    found = common.shared_copy(units(hashed_lines(docs, id_col, text_col)))
+    place = F.struct("id", "p")
+    first = found.groupBy("unit").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    repeats = found.join(first, "unit").where(place != F.col("first"))
+    return repeats.select(F.col("id").alias(id_col), F.explode("lines").alias("at")).distinct()
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

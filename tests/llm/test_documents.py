@@ -221,6 +221,14 @@ def test_repeated_passages_go_once(spark):
     assert [found[i]["text"] for i in range(5)] == [texts[0], prose(8, 9), texts[2], None, ""]
 
 
+def test_longer_repeats_behind_a_frequent_line_go_whole(spark):
+    frequent, rest = prose(60, 40), prose(61, 25)
+    texts = [f"{frequent}\n{prose(62, 9)}", f"{frequent}\n{rest}", f"{prose(63, 9)}\n{frequent}\n{rest}\n{prose(64, 9)}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(repeated_lines.remove_repeats(frame))
+    assert [found[i]["removed_lines"] for i in range(3)] == [[], [], [1, 2]]
+
+
 def test_licences_are_named(spark):
     texts = [prose(i) for i in range(30)] + ["x\nReleased under the MIT License.", "All rights reserved.", None, ""]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
