@@ -19,8 +19,11 @@ from paysentinel.llm import common
 #: Words in the windows that repeated passages are found by.
 WINDOW = 5
 
-#: A word of letters, with one mark after it at most.
-PLAIN = rf"(?<![^{common.SPACE}])\p{{L}}[\p{{L}}'’-]*+[.,;:?!]?(?![^{common.SPACE}])"
+#: Marks that end or part words beyond Latin script: Greek, Armenian, Arabic, Indic, Ethiopic, Khmer and East Asian ones.
+MARKS = r"\x{37E}\x{387}\x{589}\x{60C}\x{61B}\x{61F}\x{6D4}\x{964}\x{965}\x{1362}-\x{1367}\x{17D4}\x{17D5}\x{3001}\x{3002}\x{300C}-\x{300F}\x{FF01}\x{FF0C}\x{FF1A}\x{FF1B}\x{FF1F}"
+
+#: A word of letters and their combining marks and joiners, with one ASCII mark after it at most.
+PLAIN = rf"(?<![^{common.SPACE}])[\p{{L}}{MARKS}][\p{{L}}\p{{M}}\x{{200C}}\x{{200D}}{MARKS}'’-]*+[.,;:?!]?(?![^{common.SPACE}])"
 
 #: Rule: (good up to, bad from) for its measure, which is lower for better text.  Between
 #: the two the rule abstains; one without a good bound can only speak against a text.

@@ -142,6 +142,16 @@ def test_repeated_words_are_counted(spark):
     assert found[5]["n_dup_lines"] == 1
 
 
+def test_clean_text_of_a_rare_script_is_kept(spark):
+    # Sentences made up for this test, among many more English and many poor texts.
+    hindi = "यह एक साफ़ और सुंदर वाक्य है। हम हर दिन नई किताबें पढ़ते हैं, और अपने मित्रों के साथ विचार बाँटते हैं।"
+    arabic = "هذا نصٌّ عربيٌّ واضحٌ، نقرأ فيه كلَّ يومٍ كتابًا جديدًا، ثمَّ نتحدَّثُ مع الأصدقاء؟"
+    texts = [hindi, arabic, *[prose(k, 40) for k in range(400)], *["# $ %1 |2| " * 10 + prose(k, 9) for k in range(100)]]
+    found = by_id(quality_votes.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["n_plain"] for i in (0, 1)] == [len(hindi.split()), len(arabic.split())]
+    assert found[0]["kept"] and found[1]["kept"] and not found[500]["kept"]
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
