@@ -22,6 +22,12 @@ def hash_fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % F.lit(folds)
 
 
+def row_key(*columns: str) -> Column:
+    """A whole number that tells rows apart by all these columns, so ids may be missing or repeated."""
+    # Nulls leave a hash as it is, so where they stand counts too.
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; none for null or white space alone."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\u000b\f\r"))

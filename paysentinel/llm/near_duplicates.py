@@ -214,9 +214,15 @@ def similar_documents(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each class of near duplicates, the one of smallest id."""
-    found = similar_documents(docs, id_col, text_col)
-    return docs.join(found.where(F.col("class_id") != F.col(id_col)).select(id_col), id_col, "left_anti")
+    """The documents with one of each class of near duplicates, the one of smallest id.
+
+    Ids may be missing or repeated; a missing one counts as the largest.
+    """
+    rows = docs.withColumn("_row", common.row_key(id_col, text_col))
+    found = similar_documents(rows, "_row", text_col).select("_row", "class_id")
+    placed = rows.select("_row", F.struct(F.isnull(id_col), id_col, "_row").alias("place")).join(found, "_row")
+    kept = placed.groupBy("class_id").agg(F.min("place")["_row"].alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

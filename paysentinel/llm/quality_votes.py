@@ -169,9 +169,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that :func:`judge` keeps, with their columns."""
-    kept = judge(docs, id_col, text_col).where("kept").select(id_col)
-    return docs.join(kept, id_col, "left_semi")
+    """The documents that :func:`judge` keeps, with their columns; ids may be missing or repeated."""
+    rows = docs.withColumn("_row", common.row_key(id_col, text_col))
+    kept = judge(rows, "_row", text_col).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def quality_votes_job(spark: SparkSession, base_dir: str) -> DataFrame:

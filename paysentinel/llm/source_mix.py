@@ -106,14 +106,17 @@ def copies_to_take(
     )
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The mixed collection: each document's row once per copy taken, with its columns.
 
-    Rows that share an id are taken equally often.
+    Rows that share id, source and text are taken equally often; ids may be missing or repeated.
     """
-    copies = copies_to_take(docs, id_col=id_col, **options)
-    times = copies.groupBy(id_col).agg(F.min("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = docs.join(times, id_col)
+    rows = docs.withColumn("_row", common.row_key(id_col, source_col, text_col))
+    copies = copies_to_take(rows, id_col="_row", text_col=text_col, source_col=source_col, **options)
+    times = copies.groupBy("_row").agg(F.min("copies").cast("int").alias("_copies")).where("_copies > 0")
+    taken = rows.join(times, "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

@@ -122,6 +122,16 @@ def test_near_duplicates_match_brute_force(docs):
         assert all(found[j]["class_id"] == found[i]["class_id"] for j in linked)
 
 
+def test_rows_with_missing_or_repeated_ids_are_kept(spark):
+    near = changed(prose(70), 60)
+    rows = [(None, prose(71), "a"), (None, prose(72), "a"), (1, prose(70), "a"), (2, near, "a"), (2, prose(73), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = lambda df: {row["text"] for row in df.collect()}
+    assert texts(quality_votes.keep_good(docs)) == texts(docs)
+    assert texts(near_duplicates.keep_one_of_each(docs)) == texts(docs) - {near}
+    assert texts(source_mix.mix(docs)) == texts(docs)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, "w " * (i % 40), f"s{i % 7}", None, "", "", "", "") for i in range(3000)]
     docs = spark.createDataFrame(rows, SCHEMA)
