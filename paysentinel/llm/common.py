@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentinel.session import materialize
@@ -37,3 +37,28 @@ def words(text: Column) -> Column:
 def shared_copy(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the cluster's shared checkpoint folder."""
     return materialize(df)
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, uses: str, total: int) -> DataFrame:
+    """Inner join of many rows with one fact row per key, where a few keys may hold most rows.
+
+    ``facts`` says in ``uses`` how many rows have the key, ``total`` how many rows there are.
+    Keys that hold over a thousandth of the rows are fewer than a thousand, so their facts
+    are broadcast; the others are joined by a shuffle.
+    """
+    heavy = F.col(uses) * 1000 > total
+    few = F.broadcast(facts.where(heavy).drop(uses))
+    rest = rows.join(few.select(key), key, "left_anti").join(facts.where(~heavy).drop(uses), key)
+    return rows.join(few, key).unionByName(rest)
+
+
+def first_rows(df: DataFrame, group: str, order: list[Column], count: int, shares: int = 64) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``rank``.
+
+    A group is first cut into shares that keep ``count`` rows each, so no task sorts it whole.
+    """
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(shares))
+    within = F.row_number().over(Window.partitionBy(group, "_share").orderBy(*order))
+    kept = df.withColumn("_share", share).withColumn("rank", within).where(F.col("rank") <= count)
+    over_all = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return kept.drop("_share").withColumn("rank", over_all).where(F.col("rank") <= count)
