@@ -99,7 +99,7 @@ Filter = Callable[[np.ndarray], np.ndarray]
 
 def _parts(batches: Iterator[pd.DataFrame], mask: int) -> Iterator[tuple[pd.DataFrame, Words]]:
     for batch in batches:
-        for first, texts in in_parts(batch["text"], 8 << 20):
+        for first, texts in in_parts(batch["text"], 2 << 20):
             rows = batch.iloc[first : first + len(texts)]
             yield rows, Words(texts, rows["seed"].to_numpy().view(np.uint64), mask)
 
