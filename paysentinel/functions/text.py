@@ -48,13 +48,18 @@ def whole_second_text(col: Column | str) -> Column:
 def plain_decimal_text(col: Column | str) -> Column:
     """A double as plain decimal text (no exponent) that reads back as the same double.
 
-    The decimal cast goes through the shortest round-trip representation of the
-    double, so trailing zeros can be stripped without losing information.
+    Spark's own text already does, but writes very large and very small values with an
+    exponent; their point is moved to its place.  Infinite values keep their name.
     """
-    d = _c(col).try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(d, r"0+$", ""), r"\.$", ".0")
-    # Magnitudes beyond the decimal range keep Spark's own shortest text.
-    return F.when(d.isNull(), _c(col).cast("string")).otherwise(stripped)
+    own = _c(col).cast("string")
+    sign = F.when(own.startswith("-"), "-").otherwise("")
+    mantissa, exponent = F.split_part(own, F.lit("E"), F.lit(1)), F.split_part(own, F.lit("E"), F.lit(2)).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "[-.]", ""), "(?<=.)0+$", "")
+    filled = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), "0")
+    rest = F.substring(filled, exponent + 2, F.length(filled))
+    large = F.concat(sign, F.substring(filled, F.lit(1), exponent + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), own).when(exponent < 0, small).otherwise(large)
 
 
 def number_as_written(value) -> str:

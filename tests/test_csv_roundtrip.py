@@ -1,7 +1,13 @@
 import datetime as dt
+import math
+import random
+import re
+import struct
 
-from paysentinel.sources.csv_export import as_feed_lines, read_back_fields, write_csv
+from paysentinel.functions.text import plain_decimal_text
+from paysentinel.sources.csv_export import read_back_fields, write_csv
 from paysentinel.sources.csv_ingest import read_payment_csv
+from paysentinel.sources.csv_records import read_records
 from tests.fixtures import frame
 
 
@@ -13,6 +19,9 @@ def test_export_reads_back_through_the_feed_loader(spark, tmp_path):
         (3, None, None, None, None),
         (4, "u", "12:00:00", "さくら Sushi", 9999999.99),
         (5, "u", "12:00:01", "Joe's", 0.1),
+        (6, "u", "12:00:02", 'two\nlines, "quoted"\r\nand\rmore\r', 1e21),
+        (7, '"u" 7', "12:00:03", "\n", 1e-19),
+        (8, "\\", "12:00:04", 'a\\"b', -0.0012345678901234567),
     ]
     tx = frame(spark, rows)
     path = str(tmp_path / "export")
@@ -38,10 +47,20 @@ def test_lines_of_a_file_read_in_blocks_are_numbered_in_order(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
-        lines = as_feed_lines(spark, str(tmp_path))
-        found = {(r["file_name"][-5:], r["line_no"]): r["line"] for r in lines.collect()}
+        lines = read_records(spark, str(tmp_path))
+        found = {(r["file_name"][-5:], r["line_no"]): r["record"] for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {("a.csv", i + 1): text for i, text in enumerate(texts)} | {
         ("b.csv", 1): "one", ("b.csv", 2): "", ("b.csv", 3): "two"
     }
+
+
+def test_every_finite_amount_reads_back_as_itself(spark):
+    rng = random.Random(9)
+    values = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(3000)]
+    values = [v for v in values if math.isfinite(v)] + [0.0, -0.0, 1e7, 123456789.0, 1e-3, 9.999e-4, 5e-324, 1.7976931348623157e308, 100.0, 1.5e10]
+    df = spark.createDataFrame([(v,) for v in values], "amount double").select("amount", plain_decimal_text("amount").alias("text"))
+    for value, text in df.collect():
+        assert re.fullmatch(r"-?\d+\.\d+", text) and float(text) == value, text
+    assert df.where("not (cast(text as double) <=> amount)").count() == 0

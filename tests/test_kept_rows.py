@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from paysentinel.operators.aggregates import exact_mean, exact_sum
-from paysentinel.sources.feed import split_csv
+from paysentinel.sources.csv_records import split_csv
 from paysentinel.sources.payments import normalize_transactions
 from paysentinel.streaming.sinks import read_batches
 
