@@ -90,3 +90,12 @@ flags AS (SELECT checker_order, group_key, count(*) AS transaction_count, row_nu
   FROM hits GROUP BY 1, 2)
 SELECT flag_no, h.checker_order, checker_name, h.group_key, reason, confidence_score, transaction_count, {_HIT}
 FROM hits h JOIN flags f ON h.checker_order = f.checker_order AND h.group_key IS NOT DISTINCT FROM f.group_key"""
+
+CARD_TESTING_SQL = TX_CTE + """, known AS (SELECT * FROM tx WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL AND amount IS NOT NULL)
+SELECT 'CardTestingChecker' AS checker_name, [p.user_id] AS group_key,
+       'Large payment after small test payments' AS reason, 0.85 AS confidence_score,
+       count(*) AS test_txns, max(t."timestamp") AS last_test, p.*
+FROM known p JOIN known t ON t.user_id = p.user_id AND t.amount IN (1, 5, 10)
+  AND t."timestamp" < p."timestamp" AND t."timestamp" >= p."timestamp" - INTERVAL 24 HOUR
+WHERE p.amount > 500
+GROUP BY p.txn_id, p.user_id, p."timestamp", p.merchant_name, p.amount"""

@@ -12,6 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from paysentinel.functions.text import money_text
 from paysentinel.operators.hits import as_hits
+from paysentinel.operators.sql_checkers import register_sql_checkers
 from paysentinel.plans.catalog import transactions
 from paysentinel.schema import TXN_COLUMNS
 from paysentinel.session import ship_by_value
@@ -221,3 +222,12 @@ def amount_zscore_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "score",
         *TXN_COLUMNS,
     )
+
+
+def card_testing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Large payments after test payments, found by one SQL statement."""
+    register_sql_checkers(spark)
+    return spark.sql(
+        "SELECT * FROM card_testing(TABLE({payments}), test_amounts => array(1, 5, 10), large => 500, hours => 24)",
+        payments=transactions(spark, base_dir),
+    )
