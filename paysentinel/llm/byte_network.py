@@ -149,30 +149,46 @@ def _score(model):
     return run
 
 
+def draw_labels(labels: DataFrame, sample: int) -> tuple[pd.DataFrame, dict[int, int]]:
+    """At most ``sample`` ids of each label, drawn by a hash of the id, and the labels' true counts.
+
+    ``labels`` has ``id`` and ``label``.  No text is read.  The hash first leaves a few times the
+    sample, so that what reaches the driver does not grow with the table.
+    """
+    counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
+    place = F.xxhash64("id", F.lit("sample"))
+    drawn = [
+        labels.where((F.col("label") == label) & (F.pmod(place, F.lit(1 << 30)) < min(1, 3 * sample / n) * (1 << 30)))
+        .orderBy(place, "id").limit(sample).toPandas()
+        for label, n in sorted(counts.items())
+    ]
+    return pd.concat([labels.limit(0).toPandas(), *drawn]), counts
+
+
 def score_quality(
-    docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Score every whole text: the id and ``score``, the probability of label 1.
 
-    ``labelled`` has ``text`` and ``label``, 0 or 1; other rows are left out.  At most ``sample``
-    texts of each label are learned from, drawn by a hash of the text, and weighted back
-    to the labels' true shares.  Null texts count as empty and get a score too.
+    ``labels`` has the ids of documents to learn from and their ``label``, 0 or 1; other labels
+    and missing ids are left out.  The texts of at most ``sample`` ids of each label are learned from,
+    and weighted back to the labels' true shares.  Null texts count as empty and get a score too.
     """
-    known = labelled.where("label in (0, 1)").select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label")
-    shares = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
-    picked = [
-        known.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample).toPandas() for label in shares
-    ]
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    known = labels.where("label in (0, 1)").select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
+    picked, counts = draw_labels(known.where("id is not null"), sample)
+    wanted = spark.createDataFrame(list(picked.itertuples(index=False, name=None)), known.schema)
+    learned = rows.join(F.broadcast(wanted), "id").toPandas().sort_values(["id", "text"], ignore_index=True)
     # A label with more texts than the sample holds is drawn more often, as it should be.
-    rng = np.random.default_rng(1)
-    total = sum(shares.values())
-    rows = [(p, rng.integers(0, len(p), max(1, round(4000 * n / total)))) for p, n in zip(picked, shares.values(), strict=True)]
-    texts = [bytes(p["text"].iat[i]) for p, chosen in rows for i in chosen]
-    labels = np.array([p["label"].iat[i] for p, chosen in rows for i in chosen], np.float32)
-    model = docs.sparkSession.sparkContext.broadcast(train(texts, labels).weights)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rng, total, chosen = np.random.default_rng(1), sum(counts.values()), []
+    for label, n in sorted(counts.items()):
+        own = np.flatnonzero(learned["label"] == label)
+        chosen += rng.choice(own, max(1, round(4000 * n / total))).tolist() if len(own) else []
+    model = train([bytes(learned["text"].iat[i]) for i in chosen], learned["label"].to_numpy(np.float32)[chosen])
+    shared = spark.sparkContext.broadcast(model.weights)
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInPandas(_score(model), f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInPandas(_score(shared), f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
 def quality_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +196,7 @@ def quality_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = common.documents(spark, base_dir)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     held_out = common.hash_fold("doc_id", 5) == 0
-    scores = score_quality(docs, docs.where(~held_out).join(labels, "doc_id").select("text", "label"))
+    scores = score_quality(docs, labels.where(~held_out))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted")
     )

@@ -78,7 +78,7 @@ OPERATORS = {
     "pack": lambda d: curve_packing.pack(d, curve_packing.vocabulary_file()),
     "lattice": lambda d: lattice_score.score_texts(d, F.lit(True), MODEL),
     "languages": lambda d: language_spans.identify(d, d),
-    "network": lambda d: byte_network.score_quality(d, d.select("text", F.lit(1).alias("label"))),
+    "network": lambda d: byte_network.score_quality(d, d.select("doc_id", F.lit(1).alias("label"))),
     "lines": repeated_lines.remove_repeats,
 }
 
@@ -233,6 +233,23 @@ def test_network_learns_held_out_texts():
     assert scores[:20].min() > scores[20:].max()
 
 
+def test_labels_are_drawn_by_id_up_to_the_sample(spark):
+    labels = spark.range(20000).select("id", F.when(F.col("id") % 10 == 0, 0).otherwise(1).alias("label"))
+    drawn, counts = byte_network.draw_labels(labels, 300)
+    assert counts == {0: 2000, 1: 18000}
+    assert drawn.groupby("label").size().to_dict() == {0: 300, 1: 300} and drawn["id"].is_unique
+    assert byte_network.draw_labels(labels.where("id < 50"), 300)[0].groupby("label").size().to_dict() == {0: 5, 1: 45}
+
+
+def test_held_out_quality_is_told_apart(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
+    rows = byte_network.quality_score_job(spark, base).where("held_out").join(labels, "doc_id").collect()
+    good, bad = ([r["score"] for r in rows if r["quality"] == q] for q in (1, 0))
+    assert good and bad
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) > 0.95 * len(good) * len(bad)
+
+
 def test_repeated_passages_go_once(spark):
     passage = "\n".join(prose(k, 20) for k in range(50, 53))
     texts = [f"{prose(7, 9)}\n{passage}", f"{passage}\n{prose(8, 9)}", f"{prose(9, 9)}\n{prose(50, 20)}", None, ""]
