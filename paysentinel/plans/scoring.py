@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from paysentinel.functions.text import money_text
+from paysentinel.operators.group_models import ZScore, score_large_groups
 from paysentinel.operators.hits import as_hits
 from paysentinel.operators.sql_checkers import register_sql_checkers
 from paysentinel.plans.catalog import transactions
@@ -140,7 +141,8 @@ def score_groups(
     ``model`` receives one group's rows (sorted by time) and returns
     ``(row positions, reason, confidence)`` predictions.  Empty groups and
     empty predictions give nothing.  Keys should bound group size (for
-    example account and day).  Groups smaller than ``min_group_rows`` are
+    example account and day); for groups beyond a task's memory see
+    :func:`~paysentinel.operators.group_models.score_large_groups`.  Groups smaller than ``min_group_rows`` are
     dropped before any Python runs; the group count is a window on the same
     hash partitioning the model's grouping uses, so it adds no shuffle.
     """
@@ -186,8 +188,8 @@ def zscore_model(threshold: float = 3.0, min_rows: int = 5):
 
 def model_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tx = transactions(spark, base_dir).filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    return score_groups(
-        tx, [F.col("user_id"), F.to_date("timestamp")], zscore_model(), "ZScoreModel", min_group_rows=5
+    return score_large_groups(
+        tx, [F.col("user_id"), F.to_date("timestamp")], ZScore, "ZScoreModel", min_group_rows=5
     )
 
 

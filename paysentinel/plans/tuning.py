@@ -12,6 +12,7 @@ from paysentinel.operators.aggregates import user_median
 from paysentinel.operators.windows import trailing_distinct, with_time_buckets
 from paysentinel.plans.catalog import table, transactions
 from paysentinel.plans.monitoring import run_hits_from_payments
+from paysentinel.session import materialize
 
 # Sweep grid: detector key -> (window lengths in minutes, thresholds).
 SWEEP_GRID = {
@@ -103,7 +104,7 @@ def detector_threshold_sweep(tx: DataFrame) -> DataFrame:
 
 
 def detector_threshold_sweep_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return detector_threshold_sweep(transactions(spark, base_dir))
+    return detector_threshold_sweep(materialize(transactions(spark, base_dir)))
 
 
 CALIBRATION_GRID = [1.0 + 0.5 * i for i in range(99)]  # 1.0, 1.5, ..., 50.0
