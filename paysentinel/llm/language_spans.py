@@ -123,7 +123,8 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
         top = now.argmax(axis=1)
         change = now[np.arange(n), top][:, None] - penalty
         stays[at], came_from[at] = now >= change, top
-        best[:n] = np.maximum(now, change) + scores[at]
+        found = np.maximum(now, change) + scores[at]
+        best[:n] = found - found.max(axis=1, keepdims=True)  # only differences count, and they stay small
     label = best.argmax(axis=1)
     labels = np.zeros(len(scores), np.int16)
     for t in range(len(going) - 1, -1, -1):
@@ -137,16 +138,15 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
 def _label(model, penalty: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         langs, weights, uses = model.value
-        weights, scripts = np.ascontiguousarray(weights.T), _script_table()
+        scripts = _script_table()
         allowed = uses.T | ~uses.any(axis=0)[:, None]  # a script that no language uses rules none out
         for batch in batches:
             for start, part in _parts(batch["text"]):
                 first, letters, script, starts, grams, kind = _read(part, scripts)
                 scores = np.zeros((len(starts), len(langs)), np.float32)
                 if len(starts) and langs:
-                    each = weights[grams]
-                    each[kind == 0] = 0
-                    scores = np.add.reduceat(each, starts, axis=0)
+                    for k, own in enumerate(weights):  # one language at a time, as a text may be long
+                        scores[:, k] = np.add.reduceat(np.where(kind == 0, 0, own[grams]), starts)
                     scores[~allowed[script] & (script > 0)[:, None]] -= 1000
                 labels = viterbi(scores, first, penalty) if langs else np.zeros(len(starts), np.int16)
                 owner = np.repeat(np.arange(len(part)), np.diff(first))

@@ -63,13 +63,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The documents without their repeated passages.
 
     Returns all rows and columns, with ``text`` as it is afterwards and ``removed_lines``, the
-    numbers of the lines taken out.  Null texts stay null.
+    numbers of the lines taken out; a column of that name is replaced.  Null texts stay null.
+    Rows that share an id are documents of their own, unless their texts are equal too: then
+    they are copies of one document and treated alike.  A missing id counts as the largest.
     """
-    removed = repeated_lines(docs, id_col, text_col).groupBy(id_col).agg(F.sort_array(F.collect_set("at")).alias("_removed"))
-    joined = docs.join(removed, id_col, "left")
-    left = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_removed", i))
+    rows = docs.withColumn("_place", F.struct(F.isnull(id_col), id_col, common.row_key(id_col, text_col)))
+    removed = repeated_lines(rows, "_place", text_col).groupBy("_place").agg(F.sort_array(F.collect_set("at")).alias("_removed"))
+    lines, count = F.split(text_col, "\n"), F.size("_removed")
+    # What stays are the runs of lines between those taken out.
+    begin = lambda k: F.when(k == 0, 0).otherwise(F.get("_removed", k - 1) + 1)
+    end = lambda k: F.when(k == count, F.size(lines)).otherwise(F.get("_removed", k))
+    between = F.filter(F.sequence(F.lit(0), count), lambda k: end(k) > begin(k))
+    left = F.flatten(F.transform(between, lambda k: F.slice(lines, begin(k) + 1, end(k) - begin(k))))
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return joined.select(
+    return rows.join(removed, "_place", "left").select(
         *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed_lines"],
         F.coalesce("_removed", F.array().cast("array<int>")).alias("removed_lines"),
     )

@@ -258,6 +258,31 @@ def test_repeated_passages_go_once(spark):
     assert [found[i]["text"] for i in range(5)] == [texts[0], prose(8, 9), texts[2], None, ""]
 
 
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    passage, own = "\n".join(prose(k, 20) for k in range(80, 83)), "\n".join(prose(k, 20) for k in range(90, 93))
+    rows = [(1, passage), (2, f"{passage}\n{prose(5, 9)}"), (2, own), (None, f"{prose(6, 9)}\n{own}"), (None, "short")]
+    found = repeated_lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in found) == sorted([passage, prose(5, 9), own, prose(6, 9), "short"])
+
+
+def test_many_repeated_lines_take_time_in_proportion(spark):
+    text = "\n".join(f"{prose(1, 6)} {i}" for i in range(60_000))
+    rows = [(1, text), (2, f"first\n{text}\nlast")]
+    found = by_id(repeated_lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[1]["removed_lines"] == [] and found[2]["text"] == "first\nlast"
+
+
+def test_long_sequences_are_labelled_like_short_ones():
+    rng = np.random.default_rng(4)
+    scores = rng.normal(0, 4, (100_000, 3)).astype(np.float32)
+    far = scores - np.float32(1000)  # the same for every label, so no label may change
+    ends = np.arange(0, 100_001, 500)
+    whole = language_spans.viterbi(far, np.array([0, len(far)]), 12.0)
+    parts = language_spans.viterbi(scores, ends, 12.0)
+    assert (whole != parts).mean() < 0.02
+    assert (whole == language_spans.viterbi(scores, np.array([0, len(far)]), 12.0)).mean() > 0.999
+
+
 def test_longer_repeats_behind_a_frequent_line_go_whole(spark):
     frequent, rest = prose(60, 40), prose(61, 25)
     texts = [f"{frequent}\n{prose(62, 9)}", f"{frequent}\n{rest}", f"{prose(63, 9)}\n{frequent}\n{rest}\n{prose(64, 9)}"]
