@@ -123,8 +123,8 @@ def nighttime_high_value(
     """
     h = hour_of_day("timestamp")
     rows = tx.filter(
-        (h >= F.lit(int(start_hour)))
-        & (h < F.lit(int(end_hour)))
+        (h >= F.lit(start_hour))
+        & (h < F.lit(end_hour))
         & (F.col("amount") >= F.lit(float(min_amount)))
     )
     reason = (
