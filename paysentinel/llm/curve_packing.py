@@ -10,6 +10,7 @@ lengths are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ VECTOR = 1024
 #: Words whose tokens a worker remembers at most.
 REMEMBERED = 250_000
 #: Marks at the end of a word; vocabularies keep them apart from its letters.
-MARKS = ".,!?;:"
+MARKS = string.punctuation
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -83,43 +84,46 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import Punctuation, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # For words that normalizing leaves as they are: the same vocabulary without the costly steps before it.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), Punctuation("contiguous")])
         size = self.tokenizer.get_vocab_size()
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, split: list[list[bytes]]) -> None:
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
-        bare, marked, other = set(), [], []
-        for word in new:
-            text = word.decode()
-            stem = text.rstrip(MARKS)
-            if not stem.isalpha():
-                other.append(text)
-            elif stem == text:
-                bare.add(text)
-            else:
-                marked.append((word, stem.encode(), text[len(stem) :]))
-        marks = {mark for _, _, mark in marked}
-        self._encode_each(other)
-        self._encode_each([m for m in marks if m.encode() not in self.known])
-        self._encode_letters([w for w in bare | {s.decode() for _, s, _ in marked} if w.encode() not in self.known])
-        for word, stem, mark in marked:
-            self.known[word] = self.known[stem] + self.known[mark.encode()]
-
-    def _encode_letters(self, words: list[str]) -> None:
-        """Words of letters alone end in one closing token each, so many can go in one call."""
+        if not new:
+            return
+        words = b" ".join(new).decode().split(" ")
+        stems = [word.rstrip(MARKS) for word in words]
+        each = lambda measure, texts, kind=bool: np.fromiter(map(measure, texts), kind, len(words))
+        simple, plain = each(str.isalpha, stems), each(str.isascii, words) & each(str.islower, words)
+        closing = 1 + (each(len, words, int) > each(len, stems, int))
+        words = np.array(words, object)
+        self._encode_each(words[~simple].tolist())
+        for tokenizer, chosen in ((self.plain, simple & plain), (self.tokenizer, simple & ~plain)):
+            self._encode_simple(tokenizer, words[chosen].tolist(), closing[chosen])
+
+    def _encode_simple(self, tokenizer, words: list[str], closing: np.ndarray) -> None:
+        """Words of letters, with or without marks behind them.
+
+        Their letters end in one closing token and their marks in another, so many words can go
+        in one call and be told apart again.
+        """
         for low in range(0, len(words), 500):
-            some = words[low : low + 500]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            some, wanted = words[low : low + 500], np.cumsum(closing[low : low + 500])
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(some) and ends[-1] == len(ids):
-                data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.known.update((text.encode(), data[a:b]) for text, a, b in zip(some, cuts, cuts[1:], strict=False))
+            if len(ends) == wanted[-1] and ends[-1] == len(ids):
+                data, cuts = ids.tobytes(), [0, *(4 * ends[wanted - 1]).tolist()]
+                self.known.update(zip(map(str.encode, some), map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=False))
             else:
                 self._encode_each(some)
 
@@ -218,11 +222,10 @@ def pack(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = dict(texts.dtypes)["id"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        texts.withColumn("key", _curve_places()("text"))
-        .repartitionByRange(parts, "key", "id")
-        .sortWithinPartitions("key", "id")
-    )
+    # Range partitioning reads its input twice, so the keys are computed and stored first.
+    keyed_dir = new_scratch_path(spark, "curve")
+    texts.withColumn("key", _curve_places()("text")).write.option("compression", "zstd").parquet(keyed_dir)
+    ordered = spark.read.parquet(keyed_dir).repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id")
     tokens_dir = new_scratch_path(spark, "tokens")
     ordered.mapInPandas(
         _tokens(vocabulary, end_id), f"id {kind}, part int, place long, doc_tokens long, ids binary"
