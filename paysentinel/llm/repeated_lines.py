@@ -3,11 +3,16 @@
 A unit is the shortest run of lines with at least ``UNIT`` words that begins, or that ends,
 at a line.  The units within a passage of that many words cover all its lines, so a line is
 part of a repeated passage exactly if one of its units has an earlier copy anywhere.
+
+Units are not all compared.  Winnowing keeps the smallest line hash of each as its
+fingerprint.  Copies of a unit choose the same line, so only units whose fingerprint stands in
+several places can have one.  There the match is extended both ways, to the whole unit, and
+the units that match run on into longer passages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentinel.llm import common
@@ -28,7 +33,11 @@ def hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def units(lines: DataFrame) -> DataFrame:
-    """The units: ``id, p`` (the line where one begins), ``lines`` (their numbers among all lines) and ``unit``, their hash."""
+    """The units of all documents.
+
+    ``id, p`` (the line where one begins), ``lines`` (their numbers among all lines), ``unit``, their hash,
+    ``mark``, the smallest hash of a line in it, and ``mark_p``, the first line that has it.
+    """
     in_order = Window.partitionBy("id").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     placed = lines.withColumn("before", F.coalesce(F.sum("n_words").over(in_order), F.lit(0)))
     placed = placed.withColumn("after", F.col("before") + F.col("n_words"))
@@ -40,10 +49,17 @@ def units(lines: DataFrame) -> DataFrame:
             F.min("p").over(window).alias("p"),
             F.collect_list("at").over(window).alias("lines"),
             F.xxhash64(F.collect_list("hash").over(window)).alias("unit"),
+            F.min(F.struct("hash", "p")).over(window).alias("mark"),
         ),
     )
     both = placed.select("id", run(begun).alias("begun"), run(ended).alias("ended"))
-    return both.select("id", F.inline(F.array_compact(F.array_distinct(F.array("begun", "ended")))))
+    found = both.select("id", F.inline(F.array_compact(F.array_distinct(F.array("begun", "ended")))))
+    return found.select("id", "p", "lines", "unit", F.col("mark.hash").alias("mark"), F.col("mark.p").alias("mark_p"))
+
+
+def in_several_places(rows: DataFrame, key: str, place: Column) -> DataFrame:
+    """The values of ``key`` found in more than one place, each with its ``first``."""
+    return rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,9 +69,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     words do not matter.
     """
     found = common.shared_copy(units(hashed_lines(docs, id_col, text_col)))
+    marks = in_several_places(found, "mark", F.struct("id", "mark_p"))
+    matched = common.shared_copy(found.join(marks, "mark", "left_semi").select("id", "p", "lines", "unit"))
     place = F.struct("id", "p")
-    first = found.groupBy("unit").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    repeats = found.join(first, "unit").where(place != F.col("first"))
+    repeats = matched.join(in_several_places(matched, "unit", place), "unit").where(place != F.col("first"))
     return repeats.select(F.col("id").alias(id_col), F.explode("lines").alias("at")).distinct()
 
 

@@ -291,6 +291,36 @@ def test_longer_repeats_behind_a_frequent_line_go_whole(spark):
     assert [found[i]["removed_lines"] for i in range(3)] == [[], [], [1, 2]]
 
 
+def test_line_removal_matches_brute_force(spark):
+    # Documents drawn from a few lines, so that passages of all lengths repeat within and across them.
+    rng = np.random.default_rng(12)
+    lines = [prose(200 + k, int(n)) for k, n in enumerate(rng.integers(1, 40, 12))]
+    texts = []
+    for _ in range(60):
+        text = [lines[k] for k in rng.integers(0, 12, rng.integers(1, 9))]
+        if texts and rng.random() < 0.7:
+            other = texts[rng.integers(len(texts))]
+            low = rng.integers(len(other))
+            text[1:1] = other[low : low + rng.integers(1, 7)]
+        texts.append(text)
+    runs = [
+        (tuple(text[a:b]), (i, a), range(a, b))
+        for i, text in enumerate(texts) for a in range(len(text)) for b in range(a + 1, len(text) + 1)
+        if len(" ".join(text[a:b]).split()) >= repeated_lines.UNIT
+    ]
+    first = {}
+    for run, place, _ in runs:
+        first[run] = min(place, first.get(run, place))
+    removed = {i: set() for i in range(len(texts))}
+    for run, place, covered in runs:
+        if place != first[run]:
+            removed[place[0]].update(covered)
+    assert sum(map(len, removed.values())) > 50
+    frame = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(repeated_lines.remove_repeats(frame))
+    assert {i: set(found[i]["removed_lines"]) for i in found} == removed
+
+
 def test_licences_are_named(spark):
     texts = [prose(i) for i in range(30)] + ["x\nReleased under the MIT License.", "All rights reserved.", None, ""]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
