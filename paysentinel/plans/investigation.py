@@ -9,6 +9,7 @@ from paysentinel.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, e
 from paysentinel.operators import detectors as det
 from paysentinel.operators.aggregates import exact_sum
 from paysentinel.operators.hits import union_hits
+from paysentinel.operators.linking import smallest_linked
 from paysentinel.operators.windows import before_each, trailing_distinct
 from paysentinel.plans.analytics import REPORT_LABEL_RESOLUTION_SQL, report_label_resolution
 from paysentinel.plans.catalog import TX_CTE, table, transactions
@@ -58,20 +59,24 @@ def missed_frauds(tx: DataFrame, labels: DataFrame, hits: DataFrame) -> DataFram
     return tx.join(frauds, "txn_id").join(hits.select("txn_id"), "txn_id", "left_anti").select(*TXN_COLUMNS, "reports")
 
 
+def run_starts(rows: DataFrame, key: str, gap_hours: int) -> DataFrame:
+    """Add ``run_start``: when the run began in which each row of the key follows the last within ``gap_hours``."""
+    timed = rows.withColumn("_m", epoch_micros("timestamp"))
+    linked = before_each(timed, [key], maxima={"_last": F.col("_m")})
+    opens = F.coalesce(F.col("_m") - F.col("_last") > gap_hours * MICROS_PER_HOUR, F.lit(True))
+    placed = before_each(linked.withColumn("_opened", F.when(opens, F.col("timestamp"))), [key], maxima={"_open": F.col("_opened")})
+    return placed.select(*rows.columns, F.coalesce("_opened", "_open").alias("run_start"))
+
+
 def review_cases(hits: DataFrame, gap_hours: int = 24) -> DataFrame:
     """An account's flagged payments, in one case while each follows the last within ``gap_hours``."""
     flagged = (
         hits.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("txn_id", "user_id", "timestamp", "amount")
         .agg(F.collect_set("checker_name").alias("_names"), F.max("confidence_score").alias("_confidence"))
-        .withColumn("_m", epoch_micros("timestamp"))
     )
-    linked = before_each(flagged, ["user_id"], maxima={"_last": F.col("_m")})
-    opens = F.coalesce(F.col("_m") - F.col("_last") > gap_hours * MICROS_PER_HOUR, F.lit(True))
-    linked = linked.withColumn("_opened", F.when(opens, F.col("timestamp")))
-    placed = before_each(linked, ["user_id"], maxima={"_open": F.col("_opened")})
     return (
-        placed.groupBy("user_id", F.coalesce("_opened", "_open").alias("case_start"))
+        run_starts(flagged, "user_id", gap_hours).groupBy("user_id", F.col("run_start").alias("case_start"))
         .agg(
             F.max("timestamp").alias("case_end"),
             F.count(F.lit(1)).alias("flagged_txns"),
@@ -82,6 +87,31 @@ def review_cases(hits: DataFrame, gap_hours: int = 24) -> DataFrame:
     )
 
 
+def fraud_campaigns(tx: DataFrame, labels: DataFrame, gap_hours: int = 12) -> DataFrame:
+    """Confirmed frauds in campaigns: linked by account or merchant within ``gap_hours``, over any number of steps.
+
+    Frauds of one account or merchant that follow each other within the gap are linked anyway,
+    so each such run is one group, however many pairs it holds.  Frauds without a time are left out.
+    """
+    known = labels.filter("label = 1").select("txn_id")
+    frauds = materialize(tx.join(known, "txn_id", "left_semi").filter(F.col("timestamp").isNotNull()).drop("amount"))
+    runs = [
+        run_starts(frauds.filter(F.col(key).isNotNull()), key, gap_hours).select(
+            "txn_id", F.struct(F.lit(key).alias("kind"), F.col(key).alias("value"), "run_start").alias("run")
+        )
+        for key in ("user_id", "merchant_name")
+    ]
+    linked = smallest_linked(runs[0].union(runs[1]), "txn_id", "run")
+    placed = frauds.join(linked, "txn_id", "left").withColumn("campaign_id", F.coalesce("smallest", "txn_id"))
+    campaigns = placed.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("campaign_txns"),
+        F.count_distinct("user_id").alias("campaign_accounts"),
+        F.min("timestamp").alias("campaign_start"),
+        F.max("timestamp").alias("campaign_end"),
+    )
+    return placed.select("campaign_id", "txn_id").join(campaigns, "campaign_id").select("txn_id", *campaigns.columns)
+
+
 def payment_history(tx: DataFrame) -> DataFrame:
     """What the account's strictly earlier payments showed at each payment."""
     known = tx.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -153,6 +183,10 @@ def review_cases_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_cases(materialize(union_hits(found, with_run_order=False)))
 
 
+def fraud_campaigns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fraud_campaigns(transactions(spark, base_dir), _labels(spark, base_dir))
+
+
 def payment_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return payment_history(materialize(transactions(spark, base_dir)))
 
@@ -176,6 +210,16 @@ SELECT tx.*, reports FROM tx JOIN labels USING (txn_id) WHERE label = 1
   AND txn_id NOT IN (SELECT txn_id FROM ({DEFAULT_RULE_HITS_SQL}) WHERE txn_id IS NOT NULL)
   AND txn_id NOT IN (SELECT txn_id FROM ({DETECTOR_HITS_SQL}) WHERE txn_id IS NOT NULL)"""
 
+FRAUD_CAMPAIGNS_SQL = "WITH RECURSIVE" + TX_CTE.strip().removeprefix("WITH") + f""", labels AS ({REPORT_LABEL_RESOLUTION_SQL}),
+f AS (SELECT tx.* FROM tx JOIN labels USING (txn_id) WHERE label = 1 AND "timestamp" IS NOT NULL),
+links AS (SELECT a.txn_id AS a, b.txn_id AS b FROM f a JOIN f b ON (a.user_id = b.user_id OR a.merchant_name = b.merchant_name)
+  AND a."timestamp" BETWEEN b."timestamp" - INTERVAL 12 HOUR AND b."timestamp" + INTERVAL 12 HOUR),
+reached AS (SELECT txn_id AS a, txn_id AS b FROM f UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a),
+c AS (SELECT a AS txn_id, min(b) AS campaign_id FROM reached GROUP BY 1),
+g AS (SELECT campaign_id, count(*) AS campaign_txns, count(DISTINCT user_id) AS campaign_accounts,
+  min("timestamp") AS campaign_start, max("timestamp") AS campaign_end FROM c JOIN f USING (txn_id) GROUP BY 1)
+SELECT txn_id, g.* FROM c JOIN g USING (campaign_id)"""
+
 _CASE_HITS = "\nUNION ALL ".join(
     f"SELECT {', '.join(HIT_COLUMNS)} FROM ({sql})"
     for sql in (DEFAULT_RULE_HITS_SQL, MEDIAN_ANOMALY_SQL, NIGHTTIME_HIGH_VALUE_SQL, UNUSUAL_MERCHANT_SQL)
