@@ -140,3 +140,8 @@ def test_distinct_merchants_match_brute_force_across_buckets(spark):
 
     shared = {r.user_id for r in standard_detector_hits(frame(spark, rows)).filter("checker_order = 8").collect()}
     assert shared == flagged
+
+
+def test_detectors_move_payments_rarely(spark):
+    plan = det.standard_detector_hits(frame(spark, ALL_DETECTORS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 8
