@@ -4,6 +4,8 @@ review samples and approximate per-account statistics.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -195,13 +197,17 @@ def approx_amount_quantiles_job(spark, base_dir):
 
 
 def approx_distinct_merchants(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per account row count and HyperLogLog++ estimate of distinct merchants."""
+    """Per account row count and HyperLogLog estimate of distinct merchants.
+
+    The sketches of accounts with few merchants stay small, so millions of accounts need little memory.
+    """
+    log_registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         tx.filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("merchant_name", rsd).cast("long").alias("merchants_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("merchant_name", log_registers)).alias("merchants_est"),
         )
     )
 

@@ -45,3 +45,10 @@ def test_review_sample_size_and_repeatability(spark, tx):
     assert counts == {k: min(20, v) for k, v in totals.items()}
     key = ["checker_name", "txn_id"]
     assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+
+
+def test_few_merchants_are_counted_exactly(spark):
+    rows = spark.range(200 * 23).selectExpr("concat('u', id % 200) AS user_id", "concat('shop ', id) AS merchant_name")
+    rows = rows.union(spark.sql("SELECT 'none', CAST(NULL AS string)"))
+    got = {r.user_id: (r.rows, r.merchants_est) for r in tuning.approx_distinct_merchants(rows).collect()}
+    assert got == {"none": (1, 0)} | {f"u{i}": (23, 23) for i in range(200)}
