@@ -16,7 +16,7 @@ from paysentinel.operators.hits import as_hits
 from paysentinel.operators.sql_checkers import register_sql_checkers
 from paysentinel.plans.catalog import transactions
 from paysentinel.schema import TXN_COLUMNS
-from paysentinel.session import ship_by_value
+from paysentinel.session import materialize, ship_by_value
 
 ship_by_value(__name__)
 
@@ -98,21 +98,37 @@ def run_window_checker(
     builds an aggregate Column evaluated over each whole group (e.g. its size
     or total), which is attached to every member.
     """
-    rows = tx.sparkSession.sql(window_query, t=tx)
+    # Stored, since the rows are read for the groups' reasons and again as their members.
+    rows = materialize(tx.sparkSession.sql(window_query, t=tx))
     reasons = rows.groupBy(*group_by).agg(reason().alias("_reason"))
     members = rows.join(reasons, group_by, "inner")
     return as_hits(members.select(*TXN_COLUMNS, "_reason"), name, F.array(*group_by), F.col("_reason"), confidence)
 
 
-# Payments above twice the account's trailing one-day average, as a window query.
+# Payments above twice the account's trailing one-day average, as a window query.  Each account is
+# cut into spans of four days, so that a busy one is the work of many tasks; a span's last day is
+# also given to the next span, whose windows reach back to it.  An average is what came up to now
+# without what came before the window: growing sums, which add up no payment anew.  They are
+# decimals, so that the difference is exact.
 SPEND_JUMP_QUERY = """
-SELECT txn_id, user_id, timestamp, merchant_name, amount FROM (
-  SELECT *, avg(amount) OVER (PARTITION BY user_id ORDER BY timestamp
-             RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW) AS day_avg,
-         count(*) OVER (PARTITION BY user_id ORDER BY timestamp
-             RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW) AS day_n
-  FROM {t} WHERE user_id IS NOT NULL AND timestamp IS NOT NULL)
-WHERE day_n >= 3 AND amount > 2 * day_avg
+WITH spans AS (
+  SELECT *, floor(unix_date(to_date(timestamp)) / 4) + later AS span, try_cast(amount AS decimal(38, 6)) AS money
+  FROM {t} LATERAL VIEW explode(if(pmod(unix_date(to_date(timestamp)), 4) = 3, array(0, 1), array(0))) AS later
+  WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+sums AS (
+  SELECT *,
+         count(*) OVER now - count(*) OVER gone AS day_n,
+         count(money) OVER now - count(money) OVER gone AS paid_n,
+         coalesce(sum(money) OVER now, 0) - coalesce(sum(money) OVER gone, 0) AS paid,
+         count_if(amount = double('inf')) OVER now - count_if(amount = double('inf')) OVER gone AS endless,
+         count_if(amount = double('-inf')) OVER now - count_if(amount = double('-inf')) OVER gone AS bottomless
+  FROM spans
+  WINDOW now AS (PARTITION BY user_id, span ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         gone AS (PARTITION BY user_id, span ORDER BY timestamp
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 00:00:00.000001' DAY TO SECOND PRECEDING))
+SELECT txn_id, user_id, timestamp, merchant_name, amount FROM sums
+WHERE later = 0 AND day_n >= 3 AND endless = 0
+  AND (amount > 2 * try_divide(double(paid), paid_n) OR bottomless > 0 AND amount > double('-inf'))
 """
 
 

@@ -2,12 +2,14 @@
 bounds against exact values, and held-out accuracy of the learned score."""
 
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from paysentinel.plans import scoring, tuning
 from paysentinel.plans.catalog import table, transactions
+from tests.fixtures import frame
 
 
 def test_group_model_matches_pandas(spark, data_root):
@@ -100,3 +102,12 @@ def test_live_review_round_trip(spark, data_root):
         med = statistics.median(round(a, 2) for a in amounts)
         want |= {(batch_id, t) for t, a in zip(g.txn_id, g.amount) if med > 0 and a == a and a > 3 * med}
     assert set(zip(got.batch_id, got.txn_id)) == want
+
+
+def test_spend_jumps_of_a_busy_account_need_no_frame_that_is_added_up_anew(spark):
+    rows = [(i, "ann", f"{i % 24:02d}:00:00", "Kiosk", 10.0 if i % 50 else 40.0) for i in range(200)]
+    rows += [(900 + i, "bo", f"{10 + i}:00:00", "Kiosk", amount) for i, amount in enumerate([1.0, 1.0, 9.0, float("inf"), 99.0])]
+    jumps = spark.sql(scoring.SPEND_JUMP_QUERY, t=frame(spark, rows))
+    assert {r["txn_id"] for r in jumps.collect()} == {0, 50, 100, 150, 902}
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", jumps._jdf.queryExecution().toString())
+    assert set(frames) == {"unboundedpreceding$()"}
