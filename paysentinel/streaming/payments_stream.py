@@ -7,9 +7,10 @@ zoned timestamp, so ``received_at`` is also carried as a session-zone
 timestamp ``_arrival`` used only for state expiry.
 
 * Row rules and the night-time detector are stateless per row.
-* Velocity and merchant repetition alerts keep, per key, only the rows that a
-  later accepted row could still see: rows more than one hour late are
-  ignored, so state older than (latest arrival - 1 hour - window) is dropped.
+* Velocity and merchant repetition alerts keep only the rows that a later
+  accepted row could still see: rows more than one hour late are ignored, so
+  state older than (latest arrival - 1 hour - window) is dropped.  Many keys
+  share one state, so that Python is called per group of keys, not per key.
 * Hourly spend is aggregated per micro-batch and folded at read time.
 """
 
@@ -39,6 +40,8 @@ PAYMENT_SCHEMA = (
 )
 LATENESS_US = MICROS_PER_HOUR
 DEDUP_DELAY = "1 hour"
+#: Groups of keys that share their state in the window alerts.  A stored checkpoint depends on it.
+KEY_GROUPS = 256
 
 
 def read_payment_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -106,55 +109,36 @@ def read_hits_sink(spark: SparkSession, sink_dir: str, schema: T.StructType, key
 
 
 # ------------------------------------------------------ stateful window alerts
-def _alert_state_fn(window_us: int, threshold: int, with_merchant: bool):
+def _window_counts(group: np.ndarray, t: np.ndarray, window_us: int) -> np.ndarray:
+    """Per row, the rows of its group with a time in ``[t - window_us, t]``."""
+    times = np.unique(t)
+    # A row's place among all (group, time) pairs, and that of its window's begin.
+    first = group * (len(times) + 1)
+    at, begin = first + np.searchsorted(times, t), first + np.searchsorted(times, t - window_us)
+    ordered = np.sort(at)
+    return np.searchsorted(ordered, at, side="right") - np.searchsorted(ordered, begin)
+
+
+def _alert_state_fn(keys: list[str], window_us: int, threshold: int):
     horizon_us = LATENESS_US + window_us
+    kept = [*keys, "txn_id", "_m", "_emitted"]
 
-    def fn(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
+    def fn(_, pdfs, state: GroupState):
+        rows = pd.concat([pdf[[*keys, "txn_id", "_m", "_r"]] for pdf in pdfs], ignore_index=True)
+        seen = int(rows["_r"].max())
+        rows = rows.assign(_emitted=0)[kept]
         if state.exists:
-            ts0, ids0, emitted0, seen0, lim0 = state.get
-            ts, ids, emitted = list(ts0), list(ids0), list(emitted0)
-            seen, lim = int(seen0), int(lim0)
-        else:
-            ts, ids, emitted, seen, lim = [], [], [], -(2**62), -(2**62)
-        known = set(ids)
-        for pdf in pdfs:
-            for t, i, r, m in zip(pdf["_m"].tolist(), pdf["txn_id"].tolist(), pdf["_r"].tolist(), pdf["_lim"].tolist()):
-                seen = max(seen, int(r))
-                lim = max(lim, int(m))
-                if i in known:
-                    continue
-                known.add(i)
-                ts.append(int(t))
-                ids.append(int(i))
-                emitted.append(0)
-        order = np.argsort(np.asarray(ts, dtype=np.int64), kind="stable")
-        t_arr = np.asarray(ts, dtype=np.int64)[order]
-        id_arr = np.asarray(ids, dtype=np.int64)[order]
-        em_arr = np.asarray(emitted, dtype=np.int64)[order]
-        counts = np.searchsorted(t_arr, t_arr, side="right") - np.searchsorted(t_arr, t_arr - window_us, side="left")
-        fire = (counts > threshold) & (counts > em_arr)
-        em_arr = np.maximum(em_arr, counts)
-        out = pd.DataFrame(
-            {
-                "txn_id": id_arr[fire],
-                "user_id": key[0],
-                **({"merchant_name": key[1]} if with_merchant else {}),
-                "_m": t_arr[fire],
-                "window_count": counts[fire].astype(np.int64),
-            }
-        )
-        keep = t_arr >= seen - horizon_us
-        if keep.any():
-            state.update((t_arr[keep].tolist(), id_arr[keep].tolist(), em_arr[keep].tolist(), seen, lim))
-            # Expire the key once arrivals (the watermark) pass the newest row's horizon.
-            state.setTimeoutTimestamp(lim)
-        else:
-            state.remove()
-        if len(out):
-            yield out
+            *columns, seen_before = state.get
+            seen = max(seen, int(seen_before))
+            rows = pd.concat([pd.DataFrame(dict(zip(kept, map(list, columns), strict=True))), rows], ignore_index=True)
+        rows = rows.drop_duplicates("txn_id").astype({"txn_id": "int64", "_m": "int64", "_emitted": "int64"})
+        counts = _window_counts(rows.groupby(keys, sort=False).ngroup().to_numpy(), rows["_m"].to_numpy(), window_us)
+        fire = (counts > threshold) & (counts > rows["_emitted"].to_numpy())
+        rows["_emitted"] = np.maximum(rows["_emitted"].to_numpy(), counts)
+        recent = rows[rows["_m"] >= seen - horizon_us]
+        state.update((*[recent[c].tolist() for c in kept], seen))
+        if fire.any():
+            yield rows[fire].rename(columns={"_emitted": "window_count"})[["txn_id", *keys, "_m", "window_count"]]
 
     return fn
 
@@ -165,45 +149,29 @@ def window_alert_stream(stream: DataFrame, keys: list[str], window_us: int, thre
     Emits a row again when later arrivals raise its count; the sink keeps the
     largest count per payment.
     """
-    with_merchant = "merchant_name" in keys
-    acc = _accepted(stream)
-    if with_merchant:
-        acc = acc.filter(F.col("merchant_name").isNotNull())
-    horizon_us = LATENESS_US + int(window_us)
-    # Expiry time in the watermark's (session-zone) domain, computed by Spark.
-    limit = F.unix_millis(F.timestamp_add("MICROSECOND", F.lit(horizon_us), F.col("timestamp")).cast("timestamp"))
+    acc = _accepted(stream).dropna(subset=keys)
     prepared = acc.select(
         *keys,
         "txn_id",
-        "_arrival",
         epoch_micros("timestamp").alias("_m"),
         epoch_micros("received_at").alias("_r"),
-        limit.alias("_lim"),
+        F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).alias("_group"),
     )
-    out_fields = [T.StructField("txn_id", T.LongType()), T.StructField("user_id", T.StringType())]
-    if with_merchant:
-        out_fields.append(T.StructField("merchant_name", T.StringType()))
+    strings = [T.StructField(k, T.StringType()) for k in keys]
+    out_fields = [T.StructField("txn_id", T.LongType()), *strings]
     out_fields += [T.StructField("_m", T.LongType()), T.StructField("window_count", T.LongType())]
-    state_schema = T.StructType(
-        [
-            T.StructField("ts", T.ArrayType(T.LongType())),
-            T.StructField("ids", T.ArrayType(T.LongType())),
-            T.StructField("emitted", T.ArrayType(T.LongType())),
-            T.StructField("seen", T.LongType()),
-            T.StructField("lim", T.LongType()),
-        ]
-    )
-    alerts = prepared.groupBy(*keys).applyInPandasWithState(
-        _alert_state_fn(window_us, threshold, with_merchant),
+    state_fields = [T.StructField(k, T.ArrayType(T.StringType())) for k in keys]
+    state_fields += [T.StructField(k, T.ArrayType(T.LongType())) for k in ("txn_id", "_m", "_emitted")]
+    alerts = prepared.groupBy("_group").applyInPandasWithState(
+        _alert_state_fn(keys, int(window_us), threshold),
         T.StructType(out_fields),
-        state_schema,
+        T.StructType([*state_fields, T.StructField("seen", T.LongType())]),
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     ts = F.timestamp_add("MICROSECOND", F.col("_m"), epoch)
-    cols = ["txn_id", "user_id"] + (["merchant_name"] if with_merchant else [])
-    return alerts.select(*cols, ts.alias("timestamp"), "window_count")
+    return alerts.select("txn_id", *keys, ts.alias("timestamp"), "window_count")
 
 
 def velocity_alert_stream(stream: DataFrame, window_minutes: int = 10, threshold: int = 3) -> DataFrame:
