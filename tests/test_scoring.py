@@ -111,3 +111,14 @@ def test_spend_jumps_of_a_busy_account_need_no_frame_that_is_added_up_anew(spark
     assert {r["txn_id"] for r in jumps.collect()} == {0, 50, 100, 150, 902}
     frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", jumps._jdf.queryExecution().toString())
     assert set(frames) == {"unboundedpreceding$()"}
+
+
+def test_learned_scores_read_stored_features(spark, data_root):
+    """The features' joins are not run again for each use of the features."""
+    from paysentinel.plans.learning import learned_fraud_scores
+
+    base = os.path.join(data_root, "sf0.001")
+    payments = table(spark, base, "payments")
+    scores, _ = learned_fraud_scores(payments, table(spark, base, "fraud_reports"))
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert scores.count() == payments.select("txn_id").distinct().count()
