@@ -113,12 +113,15 @@ def test_spend_jumps_of_a_busy_account_need_no_frame_that_is_added_up_anew(spark
     assert set(frames) == {"unboundedpreceding$()"}
 
 
-def test_learned_scores_read_stored_features(spark, data_root):
+def test_learned_scores_read_stored_features(spark):
     """The features' joins are not run again for each use of the features."""
     from paysentinel.plans.learning import learned_fraud_scores
 
-    base = os.path.join(data_root, "sf0.001")
-    payments = table(spark, base, "payments")
-    scores, _ = learned_fraud_scores(payments, table(spark, base, "fraud_reports"))
+    payments = frame(spark, [(i, f"u{i % 9}", f"{i % 24:02d}:00:00", "Kiosk", 900.0 if i % 4 == 0 else 5.0) for i in range(80)])
+    reports = payments.selectExpr(
+        "txn_id as report_id", "txn_id", "timestamp as reported_at", "if(txn_id % 4 = 0, 'fraud', 'legitimate') as outcome"
+    )
+    scores, _ = learned_fraud_scores(payments, reports)
     assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
-    assert scores.count() == payments.select("txn_id").distinct().count()
+    found = {r["txn_id"]: r["score"] for r in scores.collect()}
+    assert len(found) == 80 and found[0] > 0.5 > found[1]
