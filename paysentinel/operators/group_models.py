@@ -8,8 +8,10 @@ day needs no more memory than its quietest.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +44,8 @@ class ZScore:
         self.n, self.mean, self.squares = 0, 0.0, 0.0
 
     def learn(self, rows: pd.DataFrame) -> None:
-        amounts = rows["amount"].dropna()
+        amounts = rows["amount"].to_numpy()
+        amounts = amounts[~np.isnan(amounts)]
         if len(amounts):
             # Two groups' means and squared distances from them, joined without their rows.
             n, mean = self.n + len(amounts), amounts.mean()
@@ -54,9 +57,9 @@ class ZScore:
     def judge(self, rows: pd.DataFrame) -> list[Finding]:
         if self.n < self.min_rows or not self.squares > 0:
             return []
-        scores = (rows["amount"] - self.mean) / (self.squares / self.n) ** 0.5
+        scores = (rows["amount"].to_numpy() - self.mean) / (self.squares / self.n) ** 0.5
         reason = f"amount z-score above {self.threshold:g} within the group"
-        return [(place, reason, 0.7) for place in (scores > self.threshold).to_numpy().nonzero()[0]]
+        return [(place, reason, 0.7) for place in np.flatnonzero(scores > self.threshold)]
 
 
 def score_large_groups(
@@ -74,32 +77,41 @@ def score_large_groups(
         size = F.count(F.lit(1)).over(Window.partitionBy(*groups))
         keyed = keyed.withColumn("_size", size).where(F.col("_size") >= min_group_rows).drop("_size")
     # Ids travel as text: pandas has no whole numbers that may be missing.
+    order = ["_again", "timestamp", "txn_id"]
     twice = (
         keyed.withColumn("txn_id", F.col("txn_id").cast("string"))
         .withColumn("_again", F.explode(F.array(F.lit(False), F.lit(True))))
-        .repartition(*groups)
-        .sortWithinPartitions(*groups, "_again", "timestamp", "txn_id")
+        .withColumn("_opens", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1)
+        .sortWithinPartitions(*groups, *order)
     )
 
     columns = [*TXN_COLUMNS, *groups]
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Many small groups come in one part, and a large one in several."""
         own = model()
         for part in parts:
-            own_rows = part[~part["_again"]]
-            if len(own_rows):
-                own.learn(own_rows)
-            rows = part[part["_again"]]
-            named = own.judge(rows) if len(rows) else []
-            yield pd.DataFrame(
-                [[*rows[columns].iloc[place], reason, float(confidence)] for place, reason, confidence in named],
-                columns=[*columns, "reason", "confidence"],
-            )
+            opens, again = part["_opens"].to_numpy(), part["_again"].to_numpy()
+            cuts = np.flatnonzero(opens[1:] | (again[1:] != again[:-1])) + 1
+            named = []
+            for start, end in pairwise([0, *cuts.tolist(), len(part)]):
+                if start == end:
+                    continue
+                if opens[start]:
+                    own = model()
+                rows = part.iloc[start:end]
+                if again[start]:
+                    named += [(start + place, reason, float(confidence)) for place, reason, confidence in own.judge(rows)]
+                else:
+                    own.learn(rows)
+            if named:
+                places, reasons, confidences = map(list, zip(*named, strict=True))
+                yield part.iloc[places][columns].assign(reason=reasons, confidence=confidences)
 
     schema = ", ".join(
         ["txn_id string, user_id string, timestamp timestamp_ntz, merchant_name string, amount double"]
         + [f"{n} string" for n in groups]
         + ["reason string, confidence double"]
     )
-    found = twice.groupBy(*groups).applyInPandas(run, schema).withColumn("txn_id", F.col("txn_id").cast("long"))
+    found = twice.mapInPandas(run, schema).withColumn("txn_id", F.col("txn_id").cast("long"))
     return as_hits(found, name, F.array(*groups), F.col("reason"), F.col("confidence"))
