@@ -116,17 +116,18 @@ def payment_history(tx: DataFrame) -> DataFrame:
     """What the account's strictly earlier payments showed at each payment."""
     known = tx.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
     one = F.lit(1).cast("long")
-    at_merchant = before_each(known, ["user_id", "merchant_name"], sums={"prior_at_merchant": one})
+    at_merchant = before_each(
+        known, ["user_id", "merchant_name"], sums={"prior_at_merchant": one}, opens_day={"_opens": "txn_id"}
+    )
     # The first payment at each merchant; of several at that instant, the one of smallest id.
-    firsts = (
-        known.filter(F.col("merchant_name").isNotNull())
-        .groupBy("user_id", "merchant_name")
-        .agg(F.min(F.struct("timestamp", "txn_id"))["txn_id"].alias("txn_id"))
-        .select("txn_id", F.lit(1).cast("long").alias("_new"))
+    first = F.col("merchant_name").isNotNull() & F.col("_opens") & (F.col("prior_at_merchant") == 0)
+    # Stored, since the account's totals and its single payments both read it.
+    at_merchant = materialize(
+        at_merchant.select("txn_id", "user_id", "timestamp", "amount", "prior_at_merchant", F.when(first, one).alias("_new"))
     )
     amount = F.col("amount")
     features = before_each(
-        at_merchant.join(firsts, "txn_id", "left"),
+        at_merchant,
         ["user_id"],
         sums={"prior_txns": one, "_total": amount, "_amounts": F.when(amount.isNotNull(), one), "prior_merchants": F.col("_new")},
         maxima={"prior_max": amount, "_last": epoch_micros("timestamp")},
