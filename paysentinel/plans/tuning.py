@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysentinel.functions.timecols import MICROS_PER_MINUTE
 from paysentinel.operators.aggregates import user_median
-from paysentinel.operators.windows import trailing_distinct, with_time_buckets
+from paysentinel.operators.windows import _trailing_distinct, bucketed, crowded, with_time_buckets
 from paysentinel.plans.catalog import table, transactions
 from paysentinel.plans.monitoring import run_hits_from_payments
 from paysentinel.session import materialize
@@ -24,36 +24,37 @@ SWEEP_GRID = {
 }
 
 
-def _max_counts(tx: DataFrame, keys: list[str], windows_min: list[int], distinct: str | None) -> DataFrame:
-    """Per key: its row count and, per window, the largest trailing count.
+def _exceeded(
+    tx: DataFrame, keys: list[str], windows_min: list[int], thresholds: list[int], distinct: str | None
+) -> DataFrame:
+    """Per key: its row count and, as ``_c<window>_<threshold>``, whether some trailing count exceeds the threshold.
 
-    Row counts evaluate every window length in one bucketed pass (buckets
-    sized for the longest window) with growing frames; distinct counts use
-    the interval method of :func:`trailing_distinct`, one pass per length.
+    Some window holds more than k rows exactly when a row lies at most its length after the row
+    k places before it, so one least distance per threshold answers every window length.
+    Distinct counts use the interval method of :func:`trailing_distinct`, one pass per length,
+    where there are enough rows to exceed the least threshold.
     """
-    rows = tx
-    for k in keys:
-        rows = rows.filter(F.col(k).isNotNull())
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = tx.dropna(subset=keys)
+    out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     if distinct:
-        out = sizes
         for wm in windows_min:
-            counted = trailing_distinct(rows.select(*keys, distinct, "timestamp"), keys, distinct,
-                                        wm * MICROS_PER_MINUTE, "_c")
-            out = out.join(counted.groupBy(*keys).agg(F.max("_c").alias(f"_c{wm}")), keys, "left")
+            us = wm * MICROS_PER_MINUTE
+            dense = crowded(bucketed(rows.select(*keys, distinct, "timestamp"), keys, us), keys, us, min(thresholds))
+            peaks = _trailing_distinct(dense, keys, distinct, us, "_c").groupBy(*keys).agg(F.max("_c").alias("_peak"))
+            out = out.join(peaks.select(*keys, *[(F.col("_peak") > t).alias(f"_c{wm}_{t}") for t in thresholds]), keys, "left")
         return out
-    base = rows.select(*keys, "timestamp")
-    b = with_time_buckets(base, max(windows_min) * MICROS_PER_MINUTE)
+    longest = max(windows_min) * MICROS_PER_MINUTE
     w = Window.partitionBy(*keys, "_bucket").orderBy("_m")
-    cols = []
-    for wm in windows_min:
-        us = wm * MICROS_PER_MINUTE
-        c = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0)) - F.count(F.lit(1)).over(
-            w.rangeBetween(Window.unboundedPreceding, -(us + 1))
-        )
-        cols.append(F.when(~F.col("_ctx"), c).alias(f"_c{wm}"))
-    peaks = b.select(*keys, *cols).groupBy(*keys).agg(*[F.max(f"_c{wm}").alias(f"_c{wm}") for wm in windows_min])
-    return sizes.join(peaks, keys, "left")
+    spans = with_time_buckets(rows.select(*keys, "timestamp"), longest).select(
+        *keys, *[(F.col("_m") - F.lag("_m", t).over(w)).alias(f"_span{t}") for t in thresholds]
+    )
+    least = (
+        spans.filter(F.col(f"_span{min(thresholds)}") <= longest)
+        .groupBy(*keys)
+        .agg(*[F.min(f"_span{t}").alias(f"_span{t}") for t in thresholds])
+    )
+    flags = [(F.col(f"_span{t}") <= wm * MICROS_PER_MINUTE).alias(f"_c{wm}_{t}") for wm in windows_min for t in thresholds]
+    return out.join(least.select(*keys, *flags), keys, "left")
 
 
 def detector_threshold_sweep(tx: DataFrame) -> DataFrame:
@@ -66,16 +67,16 @@ def detector_threshold_sweep(tx: DataFrame) -> DataFrame:
     ]
     for name, keys, distinct in specs:
         windows, thresholds = SWEEP_GRID[name]
-        stats = _max_counts(tx, keys, windows, distinct)
+        stats = _exceeded(tx, keys, windows, thresholds, distinct)
         settings = F.array(
             *[
-                F.struct(F.lit(wm).alias("w"), F.lit(t).alias("t"), F.col(f"_c{wm}").alias("peak"))
+                F.struct(F.lit(wm).alias("w"), F.lit(t).alias("t"), F.col(f"_c{wm}_{t}").alias("exceeded"))
                 for wm in windows
                 for t in thresholds
             ]
         )
         exploded = stats.select("_rows", F.explode(settings).alias("s"))
-        flagged = F.coalesce(F.col("s.peak") > F.col("s.t"), F.lit(False))
+        flagged = F.coalesce(F.col("s.exceeded"), F.lit(False))
         parts.append(
             exploded.groupBy(F.col("s.w").alias("window_minutes"), F.col("s.t").alias("threshold")).agg(
                 F.count(F.when(flagged, 1)).alias("flagged_groups"),
