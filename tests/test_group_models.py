@@ -41,3 +41,12 @@ def test_groups_without_findings_and_missing_ids(spark):
     (hit,) = score_large_groups(tx, keys(), ZScore, "m").collect()
     assert (hit["txn_id"], hit["merchant_name"], hit["group_key"]) == (None, "Shop", ["u", "2025-03-01"])
     assert score_large_groups(tx.limit(0), keys(), ZScore, "m").count() == 0
+
+
+def test_small_groups_share_their_calls(spark):
+    """Each group is judged by its own model, though many groups come in one part."""
+    at = dt.datetime(2025, 3, 1)
+    rows = [(100 * g + i, f"u{g}", at, None, 900.0 + g if i == 7 else 1.0) for g in range(50) for i in range(20)]
+    hits = score_large_groups(spark.createDataFrame(rows, TXN_SCHEMA), keys(), ZScore, "m")
+    assert "FlatMapGroups" not in hits._jdf.queryExecution().toString()
+    assert {(r["user_id"], r["txn_id"]) for r in hits.collect()} == {(f"u{g}", 100 * g + 7) for g in range(50)}
