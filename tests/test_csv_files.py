@@ -7,7 +7,7 @@ import random
 import pytest
 
 from paysentinel.sources import csv_records, csv_tables
-from paysentinel.sources.csv_ingest import load_payment_csv
+from paysentinel.sources.csv_ingest import load_payment_csv, read_payment_csv
 
 # Fields made up to be awkward: commas, quotes, line breaks, blanks and other scripts.
 FIELDS = ["", "a", " padded ", "x,y", 'say "hi"', "two\nlines", '"\n"', "\r\n", "é日本", "007", "a\n\n\nb", ",", '"']
@@ -107,3 +107,24 @@ def test_payments_load_from_a_file_with_line_breaks(spark, tmp_path):
         ("u1", long_name, 12.5), ("u1", long_name, 12.5), (None, None, None),
     ]
     assert sorted(r["reason"] for r in rejected.collect()) == ["bad_amount", "bad_timestamp", "field_count"]
+
+
+def test_only_runs_with_broken_lines_are_counted_line_by_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "RUN_BITS", 2)
+    # Made-up rows: fields with line breaks, some of them longer than a run, between plain ones.
+    texts = {7: "two\nlines", 20: "\n" * 11, 21: '"\n', 40: "a\nb"}
+    rows = [["k", "a"], *([str(i), texts.get(i, "plain")] for i in range(60))]
+    records = csv_records.read_records(spark, write(tmp_path / "mixed.csv", rows))
+    found = records.select("line_no", csv_records.split_csv(records["record"]).alias("fields")).orderBy("line_no").collect()
+    assert [r["fields"] for r in found] == rows
+    assert found[9]["line_no"] == 11 and found[-1]["line_no"] == 61 + 1 + 11 + 1 + 1
+
+
+def test_lines_of_a_file_stay_where_they_are_read(spark, tmp_path):
+    rows = [["user_id", "timestamp", "merchant_name", "amount"], ["ann", "2025-05-06 10:00:00", "Kiosk", "1.5"]]
+    loaded, _ = read_payment_csv(spark, write(tmp_path / "one.csv", rows))
+    joins = [x for x in loaded._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
+    # Only the lines of records that span several are moved.
+    moving = [x for x in joins if "strategy=broadcast" not in x]
+    assert "LeftOuter" in joins[0] and joins[0] not in moving and not any("_run#" in x for x in moving)
+    assert [(r["user_id"], r["amount"]) for r in loaded.collect()] == [("ann", 1.5)]
