@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from paysentinel.sources import csv_records, csv_tables
+from paysentinel.sources import csv_export, csv_records, csv_tables
 from paysentinel.sources.csv_ingest import load_payment_csv, read_payment_csv
 
 # Fields made up to be awkward: commas, quotes, line breaks, blanks and other scripts.
@@ -128,3 +128,16 @@ def test_lines_of_a_file_stay_where_they_are_read(spark, tmp_path):
     moving = [x for x in joins if "strategy=broadcast" not in x]
     assert "LeftOuter" in joins[0] and joins[0] not in moving and not any("_run#" in x for x in moving)
     assert [(r["user_id"], r["amount"]) for r in loaded.collect()] == [("ann", 1.5)]
+
+
+def test_one_file_on_demand_holds_every_payment(spark, tmp_path):
+    amounts = [0.1, 1e7, 2.5e-7, -1.25e300, float("inf"), None, 12.0]
+    tx = spark.createDataFrame(
+        [(i, "ann", None, "Kiosk", amount) for i, amount in enumerate(amounts)],
+        "txn_id long, user_id string, timestamp timestamp_ntz, merchant_name string, amount double",
+    ).repartition(4)
+    csv_export.write_csv(tx, str(tmp_path / "out"), files=1)
+    (file,) = (tmp_path / "out").glob("*.csv")
+    header, *lines = csv.reader(file.open())
+    assert header == csv_export.EXPORT_COLUMNS and not any("E" in line[3] for line in lines)
+    assert {float(line[3]) if line[3] else None for line in lines} == set(amounts)
